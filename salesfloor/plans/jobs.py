@@ -10,11 +10,23 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from salesfloor.operators.employees import employee_view as _employee_view
-from salesfloor.plans import reports
+from salesfloor.plans import calls, deals, employees, reports
+from salesfloor.session import work_dir
+from salesfloor.sources.csv import read_csv, write_csv_folder
 from salesfloor.sources.tables import read_table
 
+MAILING_LIST_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("address", T.StringType()),
+        T.StructField("zipcode", T.StringType()),
+        T.StructField("area", T.StringType()),
+    ]
+)
+
 
 def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _employee_view(read_table(spark, tables_dir, "employee_calls"), read_table(spark, tables_dir, "employee_info"))
@@ -90,3 +102,121 @@ def top_sellers_per_department(spark: SparkSession, tables_dir: str) -> DataFram
 def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Street, postcode and city of every personal-data row."""
     return reports.address_components(read_table(spark, tables_dir, "employee_info"))
+
+
+def mailing_list_all_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mailing list of every department, published as one CSV folder per department.
+
+    Returns the published list read back from its folders.
+    """
+    out = work_dir(spark, "mailing_list")
+    write_csv_folder(reports.mailing_list(_view(spark, tables_dir)), out, partition_by=["area"])
+    back = read_csv(spark, out, MAILING_LIST_SCHEMA)
+    return back.select("area", "name", "address", "zipcode")
+
+
+def employee_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared employee table, written once and read back by the reports."""
+    out = work_dir(spark, "employee_view")
+    _view(spark, tables_dir).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def deals_with_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with its caller's department and name."""
+    return deals.deals_with_department(read_table(spark, tables_dir, "deals"), _view(spark, tables_dir))
+
+
+def _deals_calls(fn):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "employee_calls"))
+
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
+def _deals_only(fn):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(read_table(spark, tables_dir, "deals"))
+
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
+def _log_calls(fn):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"))
+
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
+def _log_only(fn):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(read_table(spark, tables_dir, "call_log"))
+
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
+def _view_only(fn):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(_view(spark, tables_dir))
+
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
+def _employee_tables(fn):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(read_table(spark, tables_dir, "employee_calls"), read_table(spark, tables_dir, "employee_info"))
+
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
+units_per_department_country = _deals_calls(deals.units_per_department_country)
+best_salesperson_per_department = _deals_calls(deals.best_salesperson_per_department)
+product_share_per_department = _deals_calls(deals.product_share_per_department)
+unknown_callers = _deals_calls(deals.unknown_callers)
+caller_activity = _deals_only(deals.caller_activity)
+top_companies_per_country = _deals_only(deals.top_companies_per_country)
+repeat_companies = _deals_only(deals.repeat_companies)
+monthly_units_per_product = _deals_only(deals.monthly_units_per_product)
+recipient_age_bands = _deals_only(deals.recipient_age_bands)
+returns_per_product = _deals_only(deals.returns_per_product)
+
+call_outcomes_per_department = _log_calls(calls.call_outcomes_per_department)
+hourly_success_rate = _log_only(calls.hourly_success_rate)
+caller_daily_activity = _log_only(calls.caller_daily_activity)
+call_delivery_lag = _log_only(calls.call_delivery_lag)
+
+employees_without_info = _employee_tables(employees.employees_without_info)
+employee_id_conflicts = _employee_tables(employees.employee_id_conflicts)
+postcode_region_counts = _view_only(employees.postcode_region_counts)
+sales_amount_percentiles_per_department = _view_only(employees.sales_amount_percentiles_per_department)
+sales_rate_regression = _view_only(employees.sales_rate_regression)
+
+
+def rate_histogram_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call-statistics rows per department and ten-point success-rate band."""
+    return employees.rate_histogram_per_department(read_table(spark, tables_dir, "employee_calls"))
+
+
+def call_stats_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call statistics rebuilt from the log, written as a call statistics table.
+
+    The table has the columns of the call statistics input and is returned as
+    written.
+    """
+    out = work_dir(spark, "call_stats")
+    calls.call_stats_from_log(
+        read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls")
+    ).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -424,3 +424,8 @@ EMPLOYEE_VIEW_SQL = f"""
 WITH {EMPLOYEE_VIEW_CTE}
 SELECT * FROM v
 """
+
+MAILING_LIST_ALL_DEPARTMENTS_SQL = f"""
+WITH {EMPLOYEE_VIEW_CTE}
+SELECT DISTINCT area, name, address, {PATTERN_ZIPCODE_SQL} AS zipcode FROM v
+"""

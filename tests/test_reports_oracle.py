@@ -28,3 +28,10 @@ CASES = [
 def test_report_matches_sql(spark, folder, name, sql, ordered):
     tables = data_dir(folder)
     check_against_sql(getattr(jobs, name)(spark, tables), tables, sql, ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_written_tables_match_sql(spark, folder):
+    tables = data_dir(folder)
+    check_against_sql(jobs.mailing_list_all_departments(spark, tables), tables, reports.MAILING_LIST_ALL_DEPARTMENTS_SQL)
+    check_against_sql(jobs.employee_view(spark, tables), tables, reports.EMPLOYEE_VIEW_SQL)
