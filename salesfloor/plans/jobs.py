@@ -10,10 +10,12 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesfloor.operators import merge
 from salesfloor.operators.employees import employee_view as _employee_view
-from salesfloor.plans import calls, deals, employees, reports
+from salesfloor.plans import calls, deals, employees, quality, reports
 from salesfloor.session import work_dir
 from salesfloor.sources.csv import read_csv, write_csv_folder
 from salesfloor.sources.tables import read_table
@@ -220,3 +222,51 @@ def call_stats_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls")
     ).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def _validated(spark: SparkSession, validated: DataFrame, label: str) -> DataFrame:
+    """Write clean rows and quarantined rows as two tables; return both, read back."""
+    out = work_dir(spark, label)
+    clean, quarantine = quality.split_by_status(validated)
+    clean.write.mode("errorifexists").parquet(f"{out}/clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    back_clean = spark.read.parquet(f"{out}/clean")
+    back_clean = back_clean.select(
+        *back_clean.columns, F.lit(quality.CLEAN).alias("status"), F.lit(None).cast("string").alias("reason")
+    )
+    return back_clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+
+
+def ingest_employee_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the call statistics: validated table plus quarantine table."""
+    return _validated(spark, quality.validate_employee_calls(read_table(spark, tables_dir, "employee_calls")),
+                      "ingest_employee_calls")
+
+
+def ingest_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the personal data: validated table plus quarantine table."""
+    return _validated(spark, quality.validate_employee_info(read_table(spark, tables_dir, "employee_info")),
+                      "ingest_employee_info")
+
+
+def ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the sales feed: clean sales (each id once) plus quarantine table."""
+    return _validated(spark, quality.validate_deals(read_table(spark, tables_dir, "deals")), "ingest_deals")
+
+
+def ingest_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the call log: clean calls (each id once) plus quarantine table."""
+    return _validated(spark, quality.validate_call_log(read_table(spark, tables_dir, "call_log")), "ingest_call_log")
+
+
+def upsert_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the personal-data change feed into the personal data table.
+
+    The merged table is written as a new version of the table and returned as
+    written; rerunning with the same changes writes the same rows.
+    """
+    out = work_dir(spark, "employee_info_merged")
+    merged = merge.upsert_table(read_table(spark, tables_dir, "employee_info"),
+                                read_table(spark, tables_dir, "employee_updates"))
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
