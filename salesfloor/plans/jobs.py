@@ -270,3 +270,32 @@ def upsert_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "employee_updates"))
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch report job over a folder of tables, publishing into a fresh folder."""
+    from salesfloor.plans import batch
+    from salesfloor.sources.tables import table_path
+
+    return batch.run_all_reports(
+        spark,
+        table_path(tables_dir, "employee_calls"),
+        table_path(tables_dir, "employee_info"),
+        table_path(tables_dir, "deals"),
+        work_dir(spark, "reports"),
+        input_format="parquet",
+    )
+
+
+def publish_employee_info_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the personal data as one CSV file and return the file read back."""
+    from salesfloor.schemas import EMPLOYEE_INFO
+    from salesfloor.sources.csv import write_single_csv
+
+    folder = work_dir(spark, "employee_info_export")
+    path = write_single_csv(read_table(spark, tables_dir, "employee_info"), folder, "employee_info.csv")
+    return read_csv(spark, path, EMPLOYEE_INFO)
+
+
+# Reference SQL (DuckDB) for the round trip of the personal data through CSV.
+EMPLOYEE_INFO_ROUND_TRIP_SQL = "SELECT id, name, address, sales_amount FROM employee_info"

@@ -47,19 +47,30 @@ def make_dirs(spark: SparkSession, folder: str) -> None:
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target``, replacing it in one rename.
 
-    Uses the overwriting rename of Hadoop's ``FileContext``, which is atomic
-    on HDFS and on local disks: a reader sees the old file or the new one,
-    never a missing or half-written file.  Object stores emulate rename by
-    copy and delete, so there the swap is not atomic.
+    On HDFS this is ``FileContext``'s overwriting rename, and on a local disk
+    the raw filesystem's rename (POSIX ``rename``); both are atomic, so a
+    reader sees the old file or the new one, never a missing or half-written
+    file.  The local checksum file Hadoop wrote beside the staged file is
+    dropped first, so no ``.crc`` file follows it into the target folder.
+    Object stores emulate rename by copy and delete, so there the swap is not
+    atomic.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = _path(spark, source)
     dst = _path(spark, target)
+    fs = dst.getFileSystem(conf)
+    checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    if fs.getScheme() == "file" and checksummed.isInstance(fs):
+        crc = _path(spark, f"{source.rsplit('/', 1)[0]}/.{source.rsplit('/', 1)[1]}.crc")
+        fs.delete(crc, False)
+        raw = fs.getRawFileSystem()
+        if not raw.rename(src, dst):
+            raise OSError(f"could not move {source} to {target}")
+        return
     ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    rename_opts[0] = overwrite
+    rename_opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     ctx.rename(src, dst, rename_opts)
 
 
