@@ -275,3 +275,16 @@ SELECT caller_id, count(*)::BIGINT AS deals, sum(quantity)::BIGINT AS units,
 FROM s WHERE caller_id IS NULL OR caller_id NOT IN (SELECT id FROM employee_calls)
 GROUP BY caller_id
 """
+
+
+def company_caller_components(deals: DataFrame) -> DataFrame:
+    """Groups of callers linked, directly or through others, by shared customer companies."""
+    from salesfloor.operators.components import bipartite_components
+
+    callers = deals.where(F.col("caller_id").isNotNull())
+    nodes = callers.select(F.col("caller_id").alias("node"))
+    edges = callers.where(F.col("company").isNotNull()).select(
+        F.col("caller_id").alias("node"), F.col("company").alias("group")
+    )
+    comps = bipartite_components(nodes, edges)
+    return comps.select(F.col("node").alias("caller_id"), "component_id", "component_size")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from salesfloor.operators import merge
 from salesfloor.operators.employees import employee_view as _employee_view
-from salesfloor.plans import calls, deals, employees, quality, reports
+from salesfloor.plans import approx, calls, deals, employees, quality, reports
 from salesfloor.session import work_dir
 from salesfloor.sources.csv import read_csv, write_csv_folder
 from salesfloor.sources.tables import read_table
@@ -299,3 +299,14 @@ def publish_employee_info_csv(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Reference SQL (DuckDB) for the round trip of the personal data through CSV.
 EMPLOYEE_INFO_ROUND_TRIP_SQL = "SELECT id, name, address, sales_amount FROM employee_info"
+
+
+
+
+approx_distinct_companies_per_country = _deals_only(approx.approx_distinct_companies_per_country)
+approx_distinct_recipients_per_caller = _deals_only(approx.approx_distinct_recipients_per_caller)
+approx_top_products_per_country = _deals_only(approx.approx_top_products_per_country)
+sample_deals_per_country = _deals_only(approx.sample_deals_per_country)
+approx_median_call_duration_per_department = _log_calls(approx.approx_median_call_duration_per_department)
+approx_sales_amount_quartiles_per_department = _view_only(approx.approx_sales_amount_quartiles_per_department)
+company_caller_components = _deals_only(deals.company_caller_components)
