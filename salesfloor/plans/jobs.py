@@ -310,3 +310,17 @@ sample_deals_per_country = _deals_only(approx.sample_deals_per_country)
 approx_median_call_duration_per_department = _log_calls(approx.approx_median_call_duration_per_department)
 approx_sales_amount_quartiles_per_department = _view_only(approx.approx_sales_amount_quartiles_per_department)
 company_caller_components = _deals_only(deals.company_caller_components)
+
+
+def performer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees clustered into performance segments by success rate and sales."""
+    from salesfloor.plans import models
+
+    return models.performer_segments(_view(spark, tables_dir))
+
+
+def call_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every call scored with a learned chance of ending in a sale."""
+    from salesfloor.plans import models
+
+    return models.call_success_model(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"))
