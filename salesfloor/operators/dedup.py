@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once_per_key(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+def once_per_key(df: DataFrame, key_cols: Sequence[str], keep_cols: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key, for tables where rows with equal keys are copies.
 
-    Planned as a partial aggregate before the shuffle on the key, so replayed
-    copies are collapsed on the map side.
+    Since copies are identical, one row per key is the same as one row per
+    distinct (key, kept columns): a hash aggregate with an empty buffer,
+    partial before the shuffle, so replayed copies collapse on the map side
+    and only the kept columns are read.  ``keep_cols=None`` keeps every column.
     """
-    return df.dropDuplicates(list(key_cols))
+    if keep_cols is None:
+        return df.distinct()
+    cols = list(dict.fromkeys([*key_cols, *keep_cols]))
+    return df.select(*cols).distinct()
 
 
 def mark_first_in_group(df: DataFrame, group_cols: Sequence[str], eligible: Column, flag_col: str) -> DataFrame:

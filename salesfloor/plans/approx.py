@@ -49,7 +49,7 @@ def approx_distinct_recipients_per_caller(deals: DataFrame) -> DataFrame:
 
 def approx_median_call_duration_per_department(log: DataFrame, calls: DataFrame) -> DataFrame:
     """Approximate median talk time of connected calls per caller department."""
-    connected = calls_once(log).where(F.col("duration_s") > 0).select("caller_id", "duration_s")
+    connected = calls_once(log, "caller_id", "duration_s").where(F.col("duration_s") > 0)
     enriched = with_caller_department(connected, calls)
     return enriched.groupBy("area").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -77,7 +77,7 @@ def approx_top_products_per_country(deals: DataFrame, min_share: float = 0.05) -
     The units reported are exact.
     """
     per_product = (
-        sales_once(deals)
+        sales_once(deals, "country", "product_sold", "quantity")
         .where((F.col("quantity") > 0) & F.col("product_sold").isNotNull())
         .groupBy("country", "product_sold")
         .agg(F.sum("quantity").cast("long").alias("units_estimate"))
@@ -99,4 +99,4 @@ def sample_deals_per_country(deals: DataFrame, fraction: float = 0.01, seed: int
     Sampling before removing copies means only the kept one percent is
     shuffled.
     """
-    return bernoulli_by_key(deals, "id", fraction, seed).dropDuplicates(["id"])
+    return bernoulli_by_key(deals, "id", fraction, seed).distinct()

@@ -19,9 +19,9 @@ from salesfloor.operators.employees import with_caller_department
 from salesfloor.operators.ranking import best_per_group, top_n_per_group
 
 
-def sales_once(deals: DataFrame) -> DataFrame:
-    """One row per sale id."""
-    return once_per_key(deals, ["id"])
+def sales_once(deals: DataFrame, *cols: str) -> DataFrame:
+    """One row per sale id with the given columns (all columns when none are given)."""
+    return once_per_key(deals, ["id"], list(cols) if cols else None)
 
 
 def deals_with_department(deals: DataFrame, view: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def deals_with_department(deals: DataFrame, view: DataFrame) -> DataFrame:
 
 def units_per_department_country(deals: DataFrame, calls: DataFrame) -> DataFrame:
     """Sales and units per caller department and country, each sale once."""
-    per_caller = sales_once(deals).groupBy("caller_id", "country").agg(
+    per_caller = sales_once(deals, "caller_id", "country", "quantity").groupBy("caller_id", "country").agg(
         F.count(F.lit(1)).alias("deals"), F.sum("quantity").alias("units")
     )
     enriched = with_caller_department(per_caller, calls)
@@ -51,7 +51,7 @@ def units_per_department_country(deals: DataFrame, calls: DataFrame) -> DataFram
 def best_salesperson_per_department(deals: DataFrame, calls: DataFrame) -> DataFrame:
     """Per department, the caller with the most units, each sale once."""
     per_caller = (
-        sales_once(deals)
+        sales_once(deals, "caller_id", "quantity")
         .where(F.col("caller_id").isNotNull())
         .groupBy("caller_id")
         .agg(F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("deals"))
@@ -63,7 +63,7 @@ def best_salesperson_per_department(deals: DataFrame, calls: DataFrame) -> DataF
 
 def caller_activity(deals: DataFrame) -> DataFrame:
     """Per caller: sales, units, distinct products and countries, first and last sale."""
-    return sales_once(deals).groupBy("caller_id").agg(
+    return sales_once(deals, "caller_id", "quantity", "product_sold", "country", "sold_at").groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum("quantity").cast("long").alias("units"),
         F.count_distinct("product_sold").alias("products"),
@@ -76,7 +76,7 @@ def caller_activity(deals: DataFrame) -> DataFrame:
 def top_companies_per_country(deals: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` companies buying the most units in each country."""
     per_company = (
-        sales_once(deals)
+        sales_once(deals, "country", "company", "quantity")
         .where(F.col("company").isNotNull())
         .groupBy("country", "company")
         .agg(F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("deals"))
@@ -90,7 +90,7 @@ def top_companies_per_country(deals: DataFrame, n: int = 10) -> DataFrame:
 def repeat_companies(deals: DataFrame) -> DataFrame:
     """Companies served by at least two callers, with callers, sales and units."""
     per_company = (
-        sales_once(deals)
+        sales_once(deals, "company", "caller_id", "quantity")
         .where(F.col("company").isNotNull())
         .groupBy("company")
         .agg(
@@ -105,7 +105,7 @@ def repeat_companies(deals: DataFrame) -> DataFrame:
 def monthly_units_per_product(deals: DataFrame) -> DataFrame:
     """Sales and units per UTC calendar month and product."""
     return (
-        sales_once(deals)
+        sales_once(deals, "sold_at", "product_sold", "quantity")
         .groupBy(month_start("sold_at").alias("month"), "product_sold")
         .agg(F.count(F.lit(1)).alias("deals"), F.sum("quantity").cast("long").alias("units"))
     )
@@ -115,7 +115,7 @@ def recipient_age_bands(deals: DataFrame) -> DataFrame:
     """Sales, units and mean order size per country and ten-year age band."""
     band = (F.floor(F.col("age") / F.lit(10)) * F.lit(10)).cast("int")
     return (
-        sales_once(deals)
+        sales_once(deals, "country", "age", "quantity")
         .groupBy("country", band.alias("age_band"))
         .agg(
             F.count(F.lit(1)).alias("deals"),
@@ -131,7 +131,7 @@ def product_share_per_department(deals: DataFrame, calls: DataFrame) -> DataFram
     The department totals come from a window over the already aggregated
     (department, product) table, which holds one row per pair, not per sale.
     """
-    per_caller = sales_once(deals).groupBy("caller_id", "product_sold").agg(F.sum("quantity").alias("_u"))
+    per_caller = sales_once(deals, "caller_id", "product_sold", "quantity").groupBy("caller_id", "product_sold").agg(F.sum("quantity").alias("_u"))
     enriched = with_caller_department(per_caller, calls)
     per_product = enriched.groupBy("area", "product_sold").agg(F.sum("_u").cast("long").alias("units"))
     total = F.sum("units").over(Window.partitionBy("area"))
@@ -144,7 +144,7 @@ def returns_per_product(deals: DataFrame) -> DataFrame:
     """Returned units per product beside the units sold."""
     q = F.col("quantity")
     return (
-        sales_once(deals)
+        sales_once(deals, "product_sold", "quantity")
         .where(q.isNotNull())
         .groupBy("product_sold")
         .agg(
@@ -164,7 +164,7 @@ def unknown_callers(deals: DataFrame, calls: DataFrame) -> DataFrame:
     Sales are aggregated per caller first; the anti-join then compares one row
     per caller with the distinct employee ids.
     """
-    per_caller = sales_once(deals).groupBy("caller_id").agg(
+    per_caller = sales_once(deals, "caller_id", "quantity", "sold_at").groupBy("caller_id").agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum("quantity").cast("long").alias("units"),
         F.min("sold_at").alias("first_sold_at"),
