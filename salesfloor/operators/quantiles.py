@@ -40,6 +40,9 @@ def exact_quantiles(
     fractional.  NULL values are skipped; groups without values have no row.
     """
     g = list(group_cols)
+    if not g:
+        df = df.withColumn("_all", F.lit(0))
+        g = ["_all"]
     k = len(probs)
     eps = 2.0 / accuracy
     vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
@@ -70,8 +73,6 @@ def exact_quantiles(
     stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in g], "_n", F.array(*bounds).alias("_b"))
 
     def with_stats(frame: DataFrame) -> DataFrame:
-        if not g:
-            return frame.crossJoin(stats)
         cond = None
         for c in g:
             e = frame[c].eqNullSafe(stats[f"_g_{c}"])
@@ -105,7 +106,7 @@ def exact_quantiles(
     for c in g:
         e = joined[c].eqNullSafe(checks[f"_c_{c}"])
         cond = e if cond is None else cond & e
-    full = joined.join(checks, cond, "inner") if g else joined.crossJoin(checks)
+    full = joined.join(checks, cond, "inner")
 
     # Per quantile: is the bracket good, and which rows are candidates.
     per_q = []
@@ -137,7 +138,8 @@ def exact_quantiles(
         F.max(F.when(F.col("_pos") == F.col("k1"), F.col("_v"))).alias("_z"),
         F.first("frac").alias("_frac"),
     ).withColumn("_q", F.col("_a") + (F.col("_z") - F.col("_a")) * F.col("_frac"))
-    return per_quantile.groupBy(*g).agg(
+    out = per_quantile.groupBy(*g).agg(
         F.first("_n").alias(count_col),
         *[F.max(F.when(F.col("i") == F.lit(i), F.col("_q"))).alias(names[i]) for i in range(k)],
     )
+    return out.drop("_all") if "_all" in g else out
