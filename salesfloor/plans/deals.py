@@ -288,3 +288,100 @@ def company_caller_components(deals: DataFrame) -> DataFrame:
     )
     comps = bipartite_components(nodes, edges)
     return comps.select(F.col("node").alias("caller_id"), "component_id", "component_size")
+
+
+def caller_conversion_funnel(log: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per caller and UTC month: calls, connected calls, sale outcomes, sales and units.
+
+    Relates calling effort (from the call log) to what was sold (from the
+    sales feed).  Each side is counted once per id and aggregated per
+    (caller, month) on its own, with partial aggregates, before the two small
+    results are joined; a caller and month present on one side only gets
+    zeros on the other.  ``units_per_sale_call`` is units divided by calls
+    that ended in a sale, NULL without such calls.
+    """
+    from salesfloor.functions.calendar import month_start as _month
+    from salesfloor.functions.text import is_sale
+    from salesfloor.operators.dedup import once_per_key as _once
+
+    calls = (
+        _once(log, ["call_id"], ["caller_id", "started_at", "duration_s", "outcome"])
+        .groupBy("caller_id", _month("started_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(F.col("duration_s") > 0).alias("connected"),
+            F.count_if(is_sale("outcome")).alias("sale_calls"),
+        )
+    )
+    sold = (
+        sales_once(deals, "caller_id", "sold_at", "quantity")
+        .groupBy("caller_id", _month("sold_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("deals"), F.sum("quantity").cast("long").alias("units"))
+    )
+    both = calls.join(
+        sold,
+        calls["caller_id"].eqNullSafe(sold["caller_id"]) & (calls["month"] == sold["month"]),
+        "full_outer",
+    )
+    out = both.select(
+        F.coalesce(calls["caller_id"], sold["caller_id"]).alias("caller_id"),
+        F.coalesce(calls["month"], sold["month"]).alias("month"),
+        F.coalesce(F.col("calls"), F.lit(0)).cast("long").alias("calls"),
+        F.coalesce(F.col("connected"), F.lit(0)).cast("long").alias("connected"),
+        F.coalesce(F.col("sale_calls"), F.lit(0)).cast("long").alias("sale_calls"),
+        F.coalesce(F.col("deals"), F.lit(0)).cast("long").alias("deals"),
+        F.col("units"),
+    )
+    return out.withColumn("units_per_sale_call", F.try_divide(F.col("units"), F.col("sale_calls")).cast("double"))
+
+
+def department_monthly_trend(deals: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per caller department and UTC month: sales, units and the change in units from the month before.
+
+    Sales are counted once per id and summed per (caller, month) before the
+    department lookup; the month-over-month change is a window over the
+    small (department, month) table.  ``units_change`` is NULL for a
+    department's first month and whenever either month's units are NULL.
+    """
+    per_caller = sales_once(deals, "caller_id", "sold_at", "quantity").groupBy(
+        "caller_id", month_start("sold_at").alias("month")
+    ).agg(F.count(F.lit(1)).alias("_d"), F.sum("quantity").alias("_u"))
+    enriched = with_caller_department(per_caller, calls)
+    monthly = enriched.groupBy("area", "month").agg(
+        F.sum("_d").cast("long").alias("deals"), F.sum("_u").cast("long").alias("units")
+    )
+    prev = F.lag("units").over(Window.partitionBy("area").orderBy("month"))
+    return monthly.withColumn("units_change", (F.col("units") - prev).cast("long"))
+
+
+CALLER_CONVERSION_FUNNEL_SQL = """
+WITH l AS (SELECT DISTINCT ON (call_id) * FROM call_log),
+c AS (
+  SELECT caller_id, CAST(date_trunc('month', started_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         count(*) AS calls, count(*) FILTER (WHERE duration_s > 0) AS connected,
+         count(*) FILTER (WHERE coalesce(lower(trim(outcome)) = 'sale', false)) AS sale_calls
+  FROM l GROUP BY ALL
+), s AS (
+  SELECT caller_id, CAST(date_trunc('month', sold_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         count(*) AS deals, sum(quantity) AS units
+  FROM (SELECT DISTINCT ON (id) * FROM deals) GROUP BY ALL
+)
+SELECT coalesce(c.caller_id, s.caller_id) AS caller_id, coalesce(c.month, s.month) AS month,
+       coalesce(c.calls, 0)::BIGINT AS calls, coalesce(c.connected, 0)::BIGINT AS connected,
+       coalesce(c.sale_calls, 0)::BIGINT AS sale_calls, coalesce(s.deals, 0)::BIGINT AS deals,
+       s.units::BIGINT AS units,
+       s.units / NULLIF(coalesce(c.sale_calls, 0), 0)::DOUBLE AS units_per_sale_call
+FROM c FULL OUTER JOIN s ON c.caller_id IS NOT DISTINCT FROM s.caller_id AND c.month = s.month
+"""
+
+DEPARTMENT_MONTHLY_TREND_SQL = f"""
+WITH {SALES_ONCE_CTE}, {DEPARTMENTS_CTE},
+m AS (
+  SELECT dept.area, CAST(date_trunc('month', s.sold_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         count(*)::BIGINT AS deals, sum(s.quantity)::BIGINT AS units
+  FROM s LEFT JOIN dept ON s.caller_id = dept.id GROUP BY ALL
+)
+SELECT area, month, deals, units,
+       (units - lag(units) OVER (PARTITION BY area ORDER BY month))::BIGINT AS units_change
+FROM m
+"""

@@ -324,3 +324,11 @@ def call_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesfloor.plans import models
 
     return models.call_success_model(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"))
+
+
+def caller_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per caller and month: calling effort from the log beside sales from the feed."""
+    return deals.caller_conversion_funnel(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "deals"))
+
+
+department_monthly_trend = _deals_calls(deals.department_monthly_trend)

@@ -6,18 +6,11 @@ from salesfloor.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    ckpt = tmp_path_factory.mktemp("checkpoints")
-    session = build_session(
-        "salesfloor-tests",
-        master="local[4]",
-        **{
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "4",
-            "spark.checkpoint.dir": str(ckpt),
-            "spark.driver.memory": "4g",
-        },
-    )
+def spark():
+    # The checkpoint folder comes from the session's settings; when none is
+    # set, the library makes a private one for a local session.
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4", "spark.driver.memory": "4g"}
+    session = build_session("salesfloor-tests", master="local[4]", **conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
