@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfloor.functions.text import canonical_op
+from salesfloor.sources import versioned
 
 VALUE_COLUMNS = ["name", "address", "sales_amount"]
 
@@ -46,6 +47,18 @@ def upsert_table(base: DataFrame, changes: DataFrame, as_of: dt.datetime | None
     return apply_changes(base.select("id", *VALUE_COLUMNS).dropDuplicates(), last_changes(changes, as_of))
 
 
+def upsert_table_in_place(
+    spark: SparkSession, table_dir: str, changes: DataFrame, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Merge a change feed into a versioned table and write the result as its next version.
+
+    Returns the new version as written.
+    """
+    current = versioned.read_current(spark, table_dir)
+    path = versioned.write_next(upsert_table(current, changes, as_of), table_dir)
+    return spark.read.parquet(path)
+
+
 UPSERT_EMPLOYEE_INFO_SQL = """
 WITH base AS (SELECT DISTINCT id, name, address, sales_amount FROM employee_info),
 ch AS (

@@ -262,14 +262,16 @@ def ingest_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the personal-data change feed into the personal data table.
 
-    The merged table is written as a new version of the table and returned as
-    written; rerunning with the same changes writes the same rows.
+    The personal data is kept as a versioned table (first version: the input
+    as read); the merged table is written as its next version, which readers
+    then take in place of the old one.  Rerunning with the same changes writes
+    a version with the same rows.
     """
-    out = work_dir(spark, "employee_info_merged")
-    merged = merge.upsert_table(read_table(spark, tables_dir, "employee_info"),
-                                read_table(spark, tables_dir, "employee_updates"))
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    from salesfloor.sources import versioned
+
+    table = work_dir(spark, "employee_info")
+    versioned.write_next(read_table(spark, tables_dir, "employee_info"), table)
+    return merge.upsert_table_in_place(spark, table, read_table(spark, tables_dir, "employee_updates"))
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

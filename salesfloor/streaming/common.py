@@ -14,40 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesfloor.sources import files
+from salesfloor.sources.versioned import latest_version, read_current, version_path, write_version
 
-_VERSION_PREFIX = "v"
+__all__ = ["latest_version", "publish_version", "read_latest", "run_available", "publish_each_batch", "version_path"]
 
 
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_VERSION_PREFIX}{batch_id:012d}"
-
 
 def publish_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write ``df`` as the version of ``table_dir`` for ``batch_id``."""
-    df.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-
-
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    out = []
-    for name in files.list_entries(spark, table_dir):
-        if name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-            if files.exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """Path of the newest complete version, optionally older than batch ``before``."""
-    versions = [v for v in complete_versions(spark, table_dir) if before is None or v < before]
-    return version_path(table_dir, versions[-1]) if versions else None
+    """Write ``df`` as the version of ``table_dir`` for micro-batch ``batch_id``."""
+    write_version(df, table_dir, batch_id)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    path = latest_version(spark, table_dir)
-    if path is None:
-        raise FileNotFoundError(f"no complete version in {table_dir}")
-    return spark.read.parquet(path)
+    return read_current(spark, table_dir)
 
 
 def run_available(writer: DataStreamWriter, checkpoint_dir: str) -> None:

@@ -44,3 +44,16 @@ def test_upsert_in_two_batches_equals_one(spark, odd):
     assert sorted(map(tuple, second.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
     again = merge.upsert_table(once, changes)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def test_upsert_in_place_rerun_leaves_table_unchanged(spark, odd, tmp_path):
+    from salesfloor.sources import versioned
+    from salesfloor.sources.tables import read_table
+
+    table = str(tmp_path / "people")
+    versioned.write_next(read_table(spark, odd, "employee_info"), table)
+    changes = read_table(spark, odd, "employee_updates")
+    first = sorted(map(tuple, merge.upsert_table_in_place(spark, table, changes).collect()), key=str)
+    second = sorted(map(tuple, merge.upsert_table_in_place(spark, table, changes).collect()), key=str)
+    assert first == second
+    assert versioned.complete_versions(spark, table) == [0, 1, 2]
