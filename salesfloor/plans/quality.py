@@ -3,8 +3,9 @@
 Each check is a column expression evaluated row by row inside one stage.
 Repeated rows are marked with ``operators.dedup.mark_first_in_group``, which
 finds the first row of each group with a partial aggregate and matches rows
-back on a unique tag, so a key holding a third of all rows is never gathered
-in one task.  The result has exactly one row per input row.
+back on a unique row tag (a Parquet row's file and position), so a key holding
+a third of all rows is never gathered in one task and nothing depends on the
+order in which partitions are computed.  The result has exactly one row per input row.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.functions.text import OUTCOMES, canonical_area, canonical_outcome
-from salesfloor.operators.dedup import mark_first_in_group
+from salesfloor.operators.dedup import add_row_tag, mark_first_in_group
 
 CLEAN = "clean"
 QUARANTINED = "quarantined"
@@ -28,14 +29,14 @@ def _first_failing(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _with_repeats(df: DataFrame, key_cols: list[str], conflict_key: str | None) -> DataFrame:
+def _with_repeats(df: DataFrame, key_cols: list[str], conflict_key: str | None, tags: list[str]) -> DataFrame:
     """Fill ``_reason`` for conflicting ids and repeated rows among passing rows.
 
     With ``conflict_key`` set, an id whose passing rows are not all identical
     marks each of them ``conflicting_id``.  Of the remaining passing rows,
     every row but the first of its group is ``duplicate``.
     """
-    cols = [c for c in df.columns if c != "_reason"]
+    cols = [c for c in df.columns if c != "_reason" and c not in tags]
     passing = F.col("_reason").isNull()
     if conflict_key is not None:
         distinct_rows = df.where(passing).groupBy(*cols).agg(F.lit(1).alias("_one"))
@@ -50,7 +51,7 @@ def _with_repeats(df: DataFrame, key_cols: list[str], conflict_key: str | None)
             "_reason",
             F.when(passing & F.col("_conflict_id").isNotNull(), F.lit("conflicting_id")).otherwise(F.col("_reason")),
         ).drop("_conflict_id")
-    df = mark_first_in_group(df, key_cols, F.col("_reason").isNull(), "_first")
+    df = mark_first_in_group(df, key_cols, F.col("_reason").isNull(), "_first", tags)
     return df.withColumn(
         "_reason", F.when(F.col("_first") == F.lit(False), F.lit("duplicate")).otherwise(F.col("_reason"))
     ).drop("_first")
@@ -81,7 +82,8 @@ def validate_employee_calls(calls: DataFrame) -> DataFrame:
         ]
     )
     cols = ["id", "area", "calls_made", "calls_successful"]
-    df = _with_repeats(calls.select(*cols).withColumn("_reason", reason), ["id"], "id")
+    tagged, tags = add_row_tag(calls)
+    df = _with_repeats(tagged.select(*cols, *tags).withColumn("_reason", reason), ["id"], "id", tags)
     return _finish(df, cols, {"area": canonical_area("area")})
 
 
@@ -99,7 +101,8 @@ def validate_employee_info(info: DataFrame) -> DataFrame:
         ]
     )
     cols = ["id", "name", "address", "sales_amount"]
-    df = _with_repeats(info.select(*cols).withColumn("_reason", reason), ["id"], "id")
+    tagged, tags = add_row_tag(info)
+    df = _with_repeats(tagged.select(*cols, *tags).withColumn("_reason", reason), ["id"], "id", tags)
     return _finish(df, cols, {"name": F.regexp_replace("name", r"^\s+|\s+$", "")})
 
 
@@ -120,7 +123,8 @@ def validate_deals(deals: DataFrame) -> DataFrame:
         ]
     )
     cols = list(deals.columns)
-    df = _with_repeats(deals.withColumn("_reason", reason), ["id"], None)
+    tagged, tags = add_row_tag(deals)
+    df = _with_repeats(tagged.withColumn("_reason", reason), ["id"], None, tags)
     return _finish(df, cols, {})
 
 
@@ -138,7 +142,8 @@ def validate_call_log(log: DataFrame) -> DataFrame:
         ]
     )
     cols = list(log.columns)
-    df = _with_repeats(log.withColumn("_reason", reason), ["call_id"], None)
+    tagged, tags = add_row_tag(log)
+    df = _with_repeats(tagged.withColumn("_reason", reason), ["call_id"], None, tags)
     return _finish(df, cols, {"outcome": canonical_outcome("outcome")})
 
 

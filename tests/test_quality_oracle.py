@@ -57,3 +57,24 @@ def test_upsert_in_place_rerun_leaves_table_unchanged(spark, odd, tmp_path):
     second = sorted(map(tuple, merge.upsert_table_in_place(spark, table, changes).collect()), key=str)
     assert first == second
     assert versioned.complete_versions(spark, table) == [0, 1, 2]
+
+
+def test_validation_of_in_memory_rows(spark):
+    # Made-up rows: an exact copy, a conflicting id, a bad area and a negative count.
+    rows = [(1, "IT", 5, 1), (1, "IT", 5, 1), (1, "IT", 5, 1), (2, "hr ", 3, 2), (2, "HR", 3, 2),
+            (3, "Sales", 1, 0), (4, "Games", -1, 0), (5, None, 1, 1)]
+    df = spark.createDataFrame(rows, "id long, area string, calls_made int, calls_successful int")
+    got = sorted(map(tuple, quality.validate_employee_calls(df).collect()), key=str)
+    assert got == sorted(
+        [
+            (1, "IT", 5, 1, "clean", None),
+            (1, "IT", 5, 1, "quarantined", "duplicate"),
+            (1, "IT", 5, 1, "quarantined", "duplicate"),
+            (2, "hr ", 3, 2, "quarantined", "conflicting_id"),
+            (2, "HR", 3, 2, "quarantined", "conflicting_id"),
+            (3, "Sales", 1, 0, "quarantined", "bad_area"),
+            (4, "Games", -1, 0, "quarantined", "negative_count"),
+            (5, None, 1, 1, "quarantined", "bad_area"),
+        ],
+        key=str,
+    )
