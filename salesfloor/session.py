@@ -18,7 +18,10 @@ def build_session(app_name: str = "salesfloor", master: str | None = None, **con
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
-    skew-join handling splits the partitions of hot callers.  The time zone is
+    skew-join handling splits the partitions of hot callers.  Streaming state
+    (one entry per sale or call id for the de-duplicating streams) is kept in
+    RocksDB on local disk rather than on the executor heap, with changelog
+    checkpointing so each batch uploads only its changes.  The time zone is
     pinned to UTC for display; the jobs themselves compute calendar fields
     independently of it.
     """
@@ -30,6 +33,9 @@ def build_session(app_name: str = "salesfloor", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
