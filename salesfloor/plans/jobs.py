@@ -334,3 +334,10 @@ def caller_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 department_monthly_trend = _deals_calls(deals.department_monthly_trend)
+
+
+def department_breakdown_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department breakdown, written as Spark SQL over the tables registered as views."""
+    from salesfloor.sources.sql import DEPARTMENT_BREAKDOWN_SPARK_SQL, run_sql
+
+    return run_sql(spark, tables_dir, DEPARTMENT_BREAKDOWN_SPARK_SQL)

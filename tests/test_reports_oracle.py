@@ -10,6 +10,7 @@ CASES = [
     ("marketing_address_info", reports.MARKETING_ADDRESS_INFO_SQL, False),
     ("marketing_postcode_regex", reports.MARKETING_POSTCODE_REGEX_SQL, False),
     ("department_breakdown", reports.DEPARTMENT_BREAKDOWN_SQL, False),
+    ("department_breakdown_sql", reports.DEPARTMENT_BREAKDOWN_SQL, False),
     ("top_3", reports.TOP_3_SQL, False),
     ("top_3_numeric_order", reports.TOP_3_NUMERIC_ORDER_SQL, False),
     ("top_3_above_threshold", reports.TOP_3_ABOVE_THRESHOLD_SQL, False),
