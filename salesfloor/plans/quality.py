@@ -156,7 +156,7 @@ def split_by_status(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # Reference SQL (DuckDB).  Repeats are numbered with row_number, which is
-# fine for a reference over small tables.
+# fine for checking small tables.
 
 def _validation_sql(table: str, cols: list[str], reason: str, key: str, conflicts: bool, clean: dict[str, str]) -> str:
     col_list = ", ".join(cols)
