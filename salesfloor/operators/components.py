@@ -1,13 +1,23 @@
-"""Connected components of a bipartite graph by iterative minimum-label propagation.
-
-Nodes are linked through shared groups (callers through the companies they
-sold to).  Every round sends each node's label to its groups (minimum per
-group) and back to the nodes (minimum per node); both steps are grouped
-aggregates with a partial step, so a group with a third of all edges is
-reduced on the map side.  Labels are checkpointed every round, which cuts the
-lineage and keeps a lost executor from replaying earlier rounds.  The loop
-ends when a round changes no label; the number of rounds is bounded by the
-diameter of the graph.
+"""Connected components with the alternating large-star / small-star method.
+
+Callers linked through shared customer companies are first turned into a
+caller graph without emitting all pairs within a company: every caller of a
+company is linked to the company's smallest caller, one edge per (company,
+caller).  The caller graph is then contracted by alternating two steps until
+no edge changes (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014):
+
+* large star: each node's larger neighbours are re-linked to the smallest
+  node of its neighbourhood;
+* small star: each node and its smaller neighbours are linked to the smallest
+  of them.
+
+Each step is a grouped minimum (partial before the shuffle, so a hub with a
+third of all edges is reduced on the map side) and a join back; the number of
+rounds grows with the logarithm of the component size, not its diameter.
+Edges are checkpointed every round, which cuts the lineage and keeps a lost
+executor from replaying earlier rounds.  At the end every component is a star
+around its smallest node.
 """
 
 from __future__ import annotations
@@ -18,34 +28,65 @@ from pyspark.sql import functions as F
 from salesfloor.session import checkpoint_root
 
 
-def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component labels: the smallest node id in each node's component.
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    return (
+        edges.where(F.col("u") != F.col("v"))
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = _both_ways(edges)
+    low = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("_m"))
+    out = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    return _canonical(out)
 
-    ``nodes`` has a column ``node``; ``edges`` has ``node`` and ``group``.  The
-    result has ``node``, ``component_id`` and ``component_size``.
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    both = _both_ways(edges).where(F.col("v") <= F.col("u"))
+    low = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("_m"))
+    neighbours = both.join(low, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    selves = low.select("u", F.col("_m").alias("v"))
+    return _canonical(neighbours.unionByName(selves))
+
+
+def star_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Component of every node: the smallest node id in it, and the component size.
+
+    ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (undirected).
+    The result has ``node``, ``component_id`` and ``component_size``.
     """
     checkpoint_root(nodes.sparkSession)
-    edges = edges.select("node", "group").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        per_group = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        per_node = edges.join(per_group, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        updated = (
-            labels.join(per_node, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-                F.col("label").alias("_old"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+        nxt = _small_star(_large_star(current)).checkpoint()
+        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
+        changed += current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        current = nxt
         if changed == 0:
             break
     else:
         raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component_id"), "component_size"
+    centre = current.groupBy("u").agg(F.min("v").alias("component_id"))
+    labelled = nodes.select("node").distinct().join(centre, F.col("node") == F.col("u"), "left").select(
+        "node", F.coalesce("component_id", "node").alias("component_id")
     )
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component_id").select("node", "component_id", "component_size")
+
+
+def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Components of nodes linked through shared groups.
+
+    ``edges`` has ``node`` and ``group``.  Each node of a group is linked to the
+    group's smallest node, which keeps the node graph linear in the input.
+    """
+    pairs = edges.select("node", "group").distinct()
+    hub = pairs.groupBy("group").agg(F.min("node").alias("_hub"))
+    links = pairs.join(hub, "group").select(F.col("node").alias("u"), F.col("_hub").alias("v"))
+    return star_components(nodes, links, max_rounds)

@@ -146,3 +146,27 @@ def test_components_on_sales(spark, sf001):
     pairs = [(r[0], r[1]) for r in rows if r[1] is not None]
     got = {r[0]: (r[1], r[2]) for r in jobs.company_caller_components(spark, sf001).collect()}
     assert got == _brute_components(pairs, nodes)
+
+
+def test_components_long_chain_and_random_graph(spark):
+    import random
+
+    # Made-up graph: a chain of 300 callers through consecutive shared companies,
+    # shuffled ids, plus a random sparse part.
+    rng = random.Random(5)
+    ids = list(range(1, 301))
+    rng.shuffle(ids)
+    pairs = []
+    for i in range(len(ids) - 1):
+        pairs += [(ids[i], f"c{i}"), (ids[i + 1], f"c{i}")]
+    for _ in range(400):
+        pairs.append((rng.randint(1000, 1600), f"r{rng.randint(0, 250)}"))
+    nodes = sorted({n for n, _ in pairs} | {5000, 5001})
+    got = {
+        r[0]: (r[1], r[2])
+        for r in bipartite_components(
+            spark.createDataFrame([(n,) for n in nodes], "node long"),
+            spark.createDataFrame(pairs, "node long, group string"),
+        ).collect()
+    }
+    assert got == _brute_components(pairs, nodes)
