@@ -84,3 +84,28 @@ def test_export_job_round_trip(spark, odd):
     back = jobs.publish_employee_info_csv(spark, odd)
     original = read_table(spark, odd, "employee_info")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, original.collect()), key=str)
+
+
+def test_cancelled_run_leaves_earlier_reports_whole(spark, odd, sf001, tmp_path):
+    import threading
+
+    _run(spark, odd, tmp_path)
+    old = {n: (tmp_path / n / f"{n}.csv").read_bytes() for n in batch.REPORT_NAMES}
+    timer = threading.Timer(1.5, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        _run(spark, sf001, tmp_path)
+        finished = True
+    except Exception:
+        finished = False
+    timer.cancel()
+    now = {n: (tmp_path / n / f"{n}.csv").read_bytes() for n in batch.REPORT_NAMES}
+    for name in batch.REPORT_NAMES:
+        assert os.listdir(tmp_path / name) == [f"{name}.csv"]
+    if not finished:
+        assert now == old
+    _run(spark, sf001, tmp_path)
+    counts = dict(map(tuple, _run(spark, sf001, tmp_path).collect()))
+    for name in batch.REPORT_NAMES:
+        with open(tmp_path / name / f"{name}.csv", encoding="utf-8") as fh:
+            assert sum(1 for _ in fh) >= counts[name] + 1
