@@ -15,6 +15,7 @@ needs no clean-up, and it never publishes a partial file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,26 +73,43 @@ def report_plans(calls: DataFrame, info: DataFrame, sales: DataFrame, view: Data
 
 
 def publish_reports(
-    spark: SparkSession, plans: dict[str, tuple[DataFrame, Sequence[Column]]], output_folder: str
+    spark: SparkSession,
+    plans: dict[str, tuple[DataFrame, Sequence[Column]]],
+    output_folder: str,
+    parallel_jobs: int = 4,
 ) -> list[tuple[str, int]]:
     """Stage every report as one CSV file, then publish them all.
 
-    Returns the number of data rows of each published file, counted by reading
-    the staged file back.
+    The reports are independent, so up to ``parallel_jobs`` of them are staged
+    at once as concurrent Spark jobs; small reports then share the cluster
+    instead of queueing.  Returns the number of data rows of each published
+    file, counted by reading the staged file back.  If any report fails,
+    nothing is published and the staged files are removed.
     """
+
+    def stage(item: tuple[str, tuple[DataFrame, Sequence[Column]]]) -> tuple[str, str, int]:
+        name, (df, order) = item
+        path = stage_single_csv(df, order)
+        return name, path, read_csv(spark, path, df.schema).count()
+
     staged: dict[str, str] = {}
-    counts: list[tuple[str, int]] = []
-    try:
-        for name, (df, order) in plans.items():
-            staged[name] = stage_single_csv(df, order)
-            counts.append((name, read_csv(spark, staged[name], df.schema).count()))
-    except BaseException:
+    counts: dict[str, int] = {}
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = [pool.submit(stage, item) for item in plans.items()]
+        for future in futures:
+            try:
+                name, path, rows = future.result()
+                staged[name], counts[name] = path, rows
+            except BaseException as error:
+                errors.append(error)
+    if errors:
         for path in staged.values():
             files.remove_own(spark, path.rsplit("/", 1)[0])
-        raise
-    for name, path in staged.items():
-        publish_file(spark, path, f"{output_folder.rstrip('/')}/{name}", f"{name}.csv")
-    return counts
+        raise errors[0]
+    for name in plans:
+        publish_file(spark, staged[name], f"{output_folder.rstrip('/')}/{name}", f"{name}.csv")
+    return [(name, counts[name]) for name in plans]
 
 
 def run_all_reports(
