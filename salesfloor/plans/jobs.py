@@ -225,16 +225,15 @@ def call_stats_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, validated: DataFrame, label: str) -> DataFrame:
-    """Write clean rows and quarantined rows as two tables; return both, read back."""
+    """Write the validated rows in one pass, clean and quarantined rows in separate folders.
+
+    The table is partitioned by status, so ``<out>/status=clean`` is the clean
+    table and ``<out>/status=quarantined`` the quarantine table with reasons,
+    and the validation runs once.  Returns all rows as written.
+    """
     out = work_dir(spark, label)
-    clean, quarantine = quality.split_by_status(validated)
-    clean.write.mode("errorifexists").parquet(f"{out}/clean")
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    back_clean = spark.read.parquet(f"{out}/clean")
-    back_clean = back_clean.select(
-        *back_clean.columns, F.lit(quality.CLEAN).alias("status"), F.lit(None).cast("string").alias("reason")
-    )
-    return back_clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+    validated.write.mode("errorifexists").partitionBy("status").parquet(out)
+    return spark.read.schema(validated.schema).parquet(out).select(*validated.columns)
 
 
 def ingest_employee_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
