@@ -109,3 +109,22 @@ def test_cancelled_run_leaves_earlier_reports_whole(spark, odd, sf001, tmp_path)
     for name in batch.REPORT_NAMES:
         with open(tmp_path / name / f"{name}.csv", encoding="utf-8") as fh:
             assert sum(1 for _ in fh) >= counts[name] + 1
+
+
+def test_command_line_publishes_reports(odd, tmp_path, capsys, spark):
+    from salesfloor.__main__ import main
+
+    main(
+        [
+            table_path(odd, "employee_calls"),
+            table_path(odd, "employee_info"),
+            table_path(odd, "deals"),
+            str(tmp_path / "cli"),
+            "--format",
+            "parquet",
+        ]
+    )
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert sorted(printed) == sorted(batch.REPORT_NAMES)
+    for name in batch.REPORT_NAMES:
+        assert os.listdir(tmp_path / "cli" / name) == [f"{name}.csv"]
