@@ -9,16 +9,20 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesfloor.operators import merge
 from salesfloor.operators.employees import employee_view as _employee_view
-from salesfloor.plans import approx, calls, deals, employees, quality, reports
+from salesfloor.plans import approx, batch, calls, deals, employees, models, quality, reports
+from salesfloor.schemas import EMPLOYEE_INFO
 from salesfloor.session import work_dir
-from salesfloor.sources.csv import read_csv, write_csv_folder
-from salesfloor.sources.tables import read_table
+from salesfloor.sources import versioned
+from salesfloor.sources.csv import read_csv, write_csv_folder, write_single_csv
+from salesfloor.sources.sql import DEPARTMENT_BREAKDOWN_SPARK_SQL, run_sql
+from salesfloor.sources.tables import read_table, table_path
 
 MAILING_LIST_SCHEMA = T.StructType(
     [
@@ -29,14 +33,42 @@ MAILING_LIST_SCHEMA = T.StructType(
     ]
 )
 
+# Reference SQL (DuckDB) for the round trip of the personal data through CSV.
+EMPLOYEE_INFO_ROUND_TRIP_SQL = "SELECT id, name, address, sales_amount FROM employee_info"
+
 
 def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _employee_view(read_table(spark, tables_dir, "employee_calls"), read_table(spark, tables_dir, "employee_info"))
 
 
-def it_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 IT employees with the highest sales amount."""
-    return reports.it_data(_view(spark, tables_dir))
+def _input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return _view(spark, tables_dir) if name == "view" else read_table(spark, tables_dir, name)
+
+
+def _on_tables(fn: Callable[..., DataFrame], *inputs: str) -> Callable[[SparkSession, str], DataFrame]:
+    """Bind a ``DataFrame`` job to the named inputs of a folder of tables.
+
+    ``inputs`` are table names, or ``"view"`` for the employee view.
+    """
+
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(*[_input(spark, tables_dir, name) for name in inputs])
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+# The team reports and their variants.
+
+it_data = _on_tables(reports.it_data, "view")
+department_breakdown = _on_tables(reports.department_breakdown, "view")
+extra_insight_one = _on_tables(reports.extra_insight_one, "view")
+extra_insight_two = _on_tables(reports.extra_insight_two, "view")
+top_sellers_per_department = _on_tables(reports.top_sellers_per_department, "view")
+address_components = _on_tables(reports.address_components, "employee_info")
+best_salesperson = _on_tables(reports.best_salesperson, "deals", "view")
+top_3_most_sold_per_department_netherlands = _on_tables(reports.top_products, "deals", "employee_calls")
 
 
 def marketing_address_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,11 +81,6 @@ def marketing_postcode_regex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.marketing_address_info(_view(spark, tables_dir), method="pattern")
 
 
-def department_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readable sales total and call success percentage per department."""
-    return reports.department_breakdown(_view(spark, tables_dir))
-
-
 def top_3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three best performers per department, amounts compared as text."""
     return reports.top_performers(_view(spark, tables_dir))
@@ -69,11 +96,6 @@ def top_3_above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_performers(_view(spark, tables_dir), min_rate=75.0, amount_order="numeric")
 
 
-def top_3_most_sold_per_department_netherlands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three most-sold products in the Netherlands per caller department."""
-    return reports.top_products(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "employee_calls"))
-
-
 def top_3_products_per_country_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three most-sold products per country and caller department."""
     return reports.top_products(
@@ -81,29 +103,9 @@ def top_3_products_per_country_department(spark: SparkSession, tables_dir: str)
     )
 
 
-def best_salesperson(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per country, the caller with the most units."""
-    return reports.best_salesperson(read_table(spark, tables_dir, "deals"), _view(spark, tables_dir))
-
-
-def extra_insight_one(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Department KPIs of sales and success rate."""
-    return reports.extra_insight_one(_view(spark, tables_dir))
-
-
-def extra_insight_two(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five weakest employees per department under two rankings."""
-    return reports.extra_insight_two(_view(spark, tables_dir))
-
-
-def top_sellers_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hundred best sellers of every department."""
-    return reports.top_sellers_per_department(_view(spark, tables_dir))
-
-
-def address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Street, postcode and city of every personal-data row."""
-    return reports.address_components(read_table(spark, tables_dir, "employee_info"))
+def department_breakdown_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department breakdown, written as Spark SQL over the tables registered as views."""
+    return run_sql(spark, tables_dir, DEPARTMENT_BREAKDOWN_SPARK_SQL)
 
 
 def mailing_list_all_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +115,7 @@ def mailing_list_all_departments(spark: SparkSession, tables_dir: str) -> DataFr
     """
     out = work_dir(spark, "mailing_list")
     write_csv_folder(reports.mailing_list(_view(spark, tables_dir)), out, partition_by=["area"])
-    back = read_csv(spark, out, MAILING_LIST_SCHEMA)
-    return back.select("area", "name", "address", "zipcode")
+    return read_csv(spark, out, MAILING_LIST_SCHEMA).select("area", "name", "address", "zipcode")
 
 
 def employee_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,91 +125,51 @@ def employee_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def deals_with_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every sale with its caller's department and name."""
-    return deals.deals_with_department(read_table(spark, tables_dir, "deals"), _view(spark, tables_dir))
-
-
-def _deals_calls(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "employee_calls"))
-
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
-
-
-def _deals_only(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "deals"))
-
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
-
-
-def _log_calls(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"))
-
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
-
-
-def _log_only(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "call_log"))
-
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
-
-
-def _view_only(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(_view(spark, tables_dir))
-
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
+# Publishing.
 
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch report job over a folder of tables, publishing into a fresh folder."""
+    return batch.run_all_reports(
+        spark,
+        table_path(tables_dir, "employee_calls"),
+        table_path(tables_dir, "employee_info"),
+        table_path(tables_dir, "deals"),
+        work_dir(spark, "reports"),
+        input_format="parquet",
+    )
 
-def _employee_tables(fn):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "employee_calls"), read_table(spark, tables_dir, "employee_info"))
 
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
+def publish_employee_info_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the personal data as one CSV file and return the file read back."""
+    folder = work_dir(spark, "employee_info_export")
+    path = write_single_csv(read_table(spark, tables_dir, "employee_info"), folder, "employee_info.csv")
+    return read_csv(spark, path, EMPLOYEE_INFO)
 
 
-units_per_department_country = _deals_calls(deals.units_per_department_country)
-best_salesperson_per_department = _deals_calls(deals.best_salesperson_per_department)
-product_share_per_department = _deals_calls(deals.product_share_per_department)
-unknown_callers = _deals_calls(deals.unknown_callers)
-caller_activity = _deals_only(deals.caller_activity)
-top_companies_per_country = _deals_only(deals.top_companies_per_country)
-repeat_companies = _deals_only(deals.repeat_companies)
-monthly_units_per_product = _deals_only(deals.monthly_units_per_product)
-recipient_age_bands = _deals_only(deals.recipient_age_bands)
-returns_per_product = _deals_only(deals.returns_per_product)
+# The sales feed.
 
-call_outcomes_per_department = _log_calls(calls.call_outcomes_per_department)
-hourly_success_rate = _log_only(calls.hourly_success_rate)
-caller_daily_activity = _log_only(calls.caller_daily_activity)
-call_delivery_lag = _log_only(calls.call_delivery_lag)
+deals_with_department = _on_tables(deals.deals_with_department, "deals", "view")
+units_per_department_country = _on_tables(deals.units_per_department_country, "deals", "employee_calls")
+best_salesperson_per_department = _on_tables(deals.best_salesperson_per_department, "deals", "employee_calls")
+product_share_per_department = _on_tables(deals.product_share_per_department, "deals", "employee_calls")
+unknown_callers = _on_tables(deals.unknown_callers, "deals", "employee_calls")
+department_monthly_trend = _on_tables(deals.department_monthly_trend, "deals", "employee_calls")
+caller_activity = _on_tables(deals.caller_activity, "deals")
+top_companies_per_country = _on_tables(deals.top_companies_per_country, "deals")
+repeat_companies = _on_tables(deals.repeat_companies, "deals")
+monthly_units_per_product = _on_tables(deals.monthly_units_per_product, "deals")
+recipient_age_bands = _on_tables(deals.recipient_age_bands, "deals")
+returns_per_product = _on_tables(deals.returns_per_product, "deals")
+company_caller_components = _on_tables(deals.company_caller_components, "deals")
+caller_conversion_funnel = _on_tables(deals.caller_conversion_funnel, "call_log", "deals")
 
-employees_without_info = _employee_tables(employees.employees_without_info)
-employee_id_conflicts = _employee_tables(employees.employee_id_conflicts)
-postcode_region_counts = _view_only(employees.postcode_region_counts)
-sales_amount_percentiles_per_department = _view_only(employees.sales_amount_percentiles_per_department)
-sales_rate_regression = _view_only(employees.sales_rate_regression)
 
+# The call log.
 
-def rate_histogram_per_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Call-statistics rows per department and ten-point success-rate band."""
-    return employees.rate_histogram_per_department(read_table(spark, tables_dir, "employee_calls"))
+call_outcomes_per_department = _on_tables(calls.call_outcomes_per_department, "call_log", "employee_calls")
+hourly_success_rate = _on_tables(calls.hourly_success_rate, "call_log")
+caller_daily_activity = _on_tables(calls.caller_daily_activity, "call_log")
+call_delivery_lag = _on_tables(calls.call_delivery_lag, "call_log")
 
 
 def call_stats_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,6 +185,18 @@ def call_stats_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# The employee tables.
+
+employees_without_info = _on_tables(employees.employees_without_info, "employee_calls", "employee_info")
+employee_id_conflicts = _on_tables(employees.employee_id_conflicts, "employee_calls", "employee_info")
+rate_histogram_per_department = _on_tables(employees.rate_histogram_per_department, "employee_calls")
+postcode_region_counts = _on_tables(employees.postcode_region_counts, "view")
+sales_amount_percentiles_per_department = _on_tables(employees.sales_amount_percentiles_per_department, "view")
+sales_rate_regression = _on_tables(employees.sales_rate_regression, "view")
+
+
+# Validation and merging.
+
 def _validated(spark: SparkSession, validated: DataFrame, label: str) -> DataFrame:
     """Write the validated rows in one pass, clean and quarantined rows in separate folders.
 
@@ -238,14 +211,14 @@ def _validated(spark: SparkSession, validated: DataFrame, label: str) -> DataFra
 
 def ingest_employee_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the call statistics: validated table plus quarantine table."""
-    return _validated(spark, quality.validate_employee_calls(read_table(spark, tables_dir, "employee_calls")),
-                      "ingest_employee_calls")
+    rows = quality.validate_employee_calls(read_table(spark, tables_dir, "employee_calls"))
+    return _validated(spark, rows, "ingest_employee_calls")
 
 
 def ingest_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the personal data: validated table plus quarantine table."""
-    return _validated(spark, quality.validate_employee_info(read_table(spark, tables_dir, "employee_info")),
-                      "ingest_employee_info")
+    rows = quality.validate_employee_info(read_table(spark, tables_dir, "employee_info"))
+    return _validated(spark, rows, "ingest_employee_info")
 
 
 def ingest_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,77 +239,24 @@ def upsert_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     then take in place of the old one.  Rerunning with the same changes writes
     a version with the same rows.
     """
-    from salesfloor.sources import versioned
-
     table = work_dir(spark, "employee_info")
     versioned.write_next(read_table(spark, tables_dir, "employee_info"), table)
     return merge.upsert_table_in_place(spark, table, read_table(spark, tables_dir, "employee_updates"))
 
 
-def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch report job over a folder of tables, publishing into a fresh folder."""
-    from salesfloor.plans import batch
-    from salesfloor.sources.tables import table_path
+# Approximate summaries and samples.
 
-    return batch.run_all_reports(
-        spark,
-        table_path(tables_dir, "employee_calls"),
-        table_path(tables_dir, "employee_info"),
-        table_path(tables_dir, "deals"),
-        work_dir(spark, "reports"),
-        input_format="parquet",
-    )
-
-
-def publish_employee_info_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the personal data as one CSV file and return the file read back."""
-    from salesfloor.schemas import EMPLOYEE_INFO
-    from salesfloor.sources.csv import write_single_csv
-
-    folder = work_dir(spark, "employee_info_export")
-    path = write_single_csv(read_table(spark, tables_dir, "employee_info"), folder, "employee_info.csv")
-    return read_csv(spark, path, EMPLOYEE_INFO)
-
-
-# Reference SQL (DuckDB) for the round trip of the personal data through CSV.
-EMPLOYEE_INFO_ROUND_TRIP_SQL = "SELECT id, name, address, sales_amount FROM employee_info"
-
-
-
-
-approx_distinct_companies_per_country = _deals_only(approx.approx_distinct_companies_per_country)
-approx_distinct_recipients_per_caller = _deals_only(approx.approx_distinct_recipients_per_caller)
-approx_top_products_per_country = _deals_only(approx.approx_top_products_per_country)
-sample_deals_per_country = _deals_only(approx.sample_deals_per_country)
-approx_median_call_duration_per_department = _log_calls(approx.approx_median_call_duration_per_department)
-approx_sales_amount_quartiles_per_department = _view_only(approx.approx_sales_amount_quartiles_per_department)
-company_caller_components = _deals_only(deals.company_caller_components)
-
-
-def performer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employees clustered into performance segments by success rate and sales."""
-    from salesfloor.plans import models
-
-    return models.performer_segments(_view(spark, tables_dir))
-
-
-def call_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every call scored with a learned chance of ending in a sale."""
-    from salesfloor.plans import models
-
-    return models.call_success_model(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"))
-
-
-def caller_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per caller and month: calling effort from the log beside sales from the feed."""
-    return deals.caller_conversion_funnel(read_table(spark, tables_dir, "call_log"), read_table(spark, tables_dir, "deals"))
-
-
-department_monthly_trend = _deals_calls(deals.department_monthly_trend)
+approx_distinct_companies_per_country = _on_tables(approx.approx_distinct_companies_per_country, "deals")
+approx_distinct_recipients_per_caller = _on_tables(approx.approx_distinct_recipients_per_caller, "deals")
+approx_top_products_per_country = _on_tables(approx.approx_top_products_per_country, "deals")
+sample_deals_per_country = _on_tables(approx.sample_deals_per_country, "deals")
+approx_median_call_duration_per_department = _on_tables(
+    approx.approx_median_call_duration_per_department, "call_log", "employee_calls"
+)
+approx_sales_amount_quartiles_per_department = _on_tables(approx.approx_sales_amount_quartiles_per_department, "view")
 
 
-def department_breakdown_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The department breakdown, written as Spark SQL over the tables registered as views."""
-    from salesfloor.sources.sql import DEPARTMENT_BREAKDOWN_SPARK_SQL, run_sql
+# Models.
 
-    return run_sql(spark, tables_dir, DEPARTMENT_BREAKDOWN_SPARK_SQL)
+performer_segments = _on_tables(models.performer_segments, "view")
+call_success_model = _on_tables(models.call_success_model, "call_log", "employee_calls")
