@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import employee_view
 from salesfloor.plans import batch, jobs, reports

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import employee_view
 from salesfloor.operators.quantiles import exact_quantiles

@@ -5,7 +5,6 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from salesfloor.operators.employees import employee_view
 from salesfloor.plans import streams
 from salesfloor.sources.tables import read_table
 from salesfloor.streaming import calls, deals, merge
