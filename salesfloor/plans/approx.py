@@ -10,7 +10,7 @@ lets daily summaries be rolled up without rereading the sales.  Quantiles use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import with_caller_department
@@ -73,7 +73,7 @@ def approx_top_products_per_country(deals: DataFrame, min_share: float = 0.05) -
 
     Units are summed per (country, product) with a partial aggregate, so each
     task holds at most one counter per pair it sees and the shuffle carries
-    one row per pair; the country totals are a window over that small table.
+    one row per pair; the country totals are a grouped sum joined back.
     The units reported are exact.
     """
     per_product = (
@@ -82,11 +82,10 @@ def approx_top_products_per_country(deals: DataFrame, min_share: float = 0.05) -
         .groupBy("country", "product_sold")
         .agg(F.sum("quantity").cast("long").alias("units_estimate"))
     )
-    total = F.sum("units_estimate").over(Window.partitionBy("country"))
-    return (
-        per_product.withColumn("_total", total)
-        .where(F.col("units_estimate") >= F.col("_total") * F.lit(min_share))
-        .select("country", "product_sold", "units_estimate")
+    totals = per_product.groupBy(F.col("country").alias("_country")).agg(F.sum("units_estimate").alias("_total"))
+    joined = per_product.join(totals, per_product["country"].eqNullSafe(totals["_country"]), "left")
+    return joined.where(F.col("units_estimate") >= F.col("_total") * F.lit(min_share)).select(
+        "country", "product_sold", "units_estimate"
     )
 
 

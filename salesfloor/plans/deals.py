@@ -128,15 +128,22 @@ def recipient_age_bands(deals: DataFrame) -> DataFrame:
 def product_share_per_department(deals: DataFrame, calls: DataFrame) -> DataFrame:
     """Each product's share of the units sold by each caller department.
 
-    The department totals come from a window over the already aggregated
-    (department, product) table, which holds one row per pair, not per sale.
+    Department totals are a grouped sum over the already aggregated
+    (department, product) table, joined back on the department; the totals
+    table has one row per department.
     """
-    per_caller = sales_once(deals, "caller_id", "product_sold", "quantity").groupBy("caller_id", "product_sold").agg(F.sum("quantity").alias("_u"))
+    per_caller = sales_once(deals, "caller_id", "product_sold", "quantity").groupBy("caller_id", "product_sold").agg(
+        F.sum("quantity").alias("_u")
+    )
     enriched = with_caller_department(per_caller, calls)
     per_product = enriched.groupBy("area", "product_sold").agg(F.sum("_u").cast("long").alias("units"))
-    total = F.sum("units").over(Window.partitionBy("area"))
-    return per_product.withColumn(
-        "share_pct", F.try_divide(F.col("units") * F.lit(100), total).cast("double")
+    totals = per_product.groupBy(F.col("area").alias("_area")).agg(F.sum("units").alias("_total"))
+    joined = per_product.join(totals, per_product["area"].eqNullSafe(totals["_area"]), "left")
+    return joined.select(
+        "area",
+        "product_sold",
+        "units",
+        F.try_divide(F.col("units") * F.lit(100), F.col("_total")).cast("double").alias("share_pct"),
     )
 
 
