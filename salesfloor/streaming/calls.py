@@ -16,6 +16,7 @@ from salesfloor.functions.text import canonical_outcome, is_sale
 from salesfloor.operators.employees import caller_departments
 from salesfloor.operators.sessions import sessionize
 from salesfloor.schemas import CALL_LOG
+from salesfloor.sources import files
 from salesfloor.sources.tables import stream_source_path
 from salesfloor.streaming.common import (
     latest_version,
@@ -29,6 +30,8 @@ from salesfloor.streaming.common import (
 # Seconds a record may arrive after its hour ends and still count.
 HOURLY_ALLOWED_LATENESS_S = 2 * 3600
 
+CLOSED_HOURS_SCHEMA = "window_start timestamp, outcome string, calls long, batch long"
+
 
 def read_call_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CALL_LOG)
@@ -76,12 +79,13 @@ def hourly_outcomes(
     ``dropDuplicates`` before each batch is handled.
 
     Each batch adds its counts to ``<target>/counts``, a versioned table of all
-    hours, and then appends to ``<target>/closed`` every hour whose deadline
-    (its end plus the allowed lateness) lies before the log's arrival clock and
-    that was not closed before.  The clock is the median arrival time of the
-    batch, which a few replayed copies far from their place cannot move the way
-    they would move a maximum.  Returns the counts of all hours after the whole
-    input.
+    hours, and appends to ``<target>/closed/batch=<id>`` the hours whose
+    deadline (end plus allowed lateness) lies before the log's arrival clock
+    and that no earlier batch closed.  The clock is the median arrival time of
+    the batch, which a few replayed copies far from their place cannot move
+    the way they would move a maximum.  A replayed batch rewrites its own
+    folders with the same rows.  Returns the counts of all hours after the
+    whole input.
     """
     stream = _counted_hours(read_call_stream(spark, source, files_per_batch)).dropDuplicates(["call_id"])
     counts_dir = f"{target.rstrip('/')}/counts"
@@ -104,22 +108,21 @@ def hourly_outcomes(
         counts = spark.read.parquet(version_path(counts_dir, batch_id))
 
         clock = batch.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5, 10000)).first()[0]
-        before_closed = latest_version(spark, closed_dir, before=batch_id)
-        closed = spark.read.parquet(before_closed) if before_closed else None
-        if clock is None:
-            if closed is not None:
-                publish_version(closed, closed_dir, batch_id)
-            return
-        due = counts.where(F.unix_micros("window_start") + F.lit(deadline_us) < F.lit(clock))
-        if closed is not None:
-            due = due.join(closed.select("window_start").distinct(), "window_start", "left_anti")
-            due = closed.unionByName(due)
-        publish_version(due, closed_dir, batch_id)
+        due = counts.where(F.unix_micros("window_start") + F.lit(deadline_us) < F.lit(clock if clock is not None else -1))
+        if files.exists(spark, closed_dir):
+            earlier = spark.read.schema(CLOSED_HOURS_SCHEMA).parquet(closed_dir).where(F.col("batch") < F.lit(batch_id))
+            due = due.join(earlier.select("window_start").distinct(), "window_start", "left_anti")
+        due.write.mode("overwrite").parquet(f"{closed_dir}/batch={batch_id}")
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
     return read_latest(spark, counts_dir)
 
 
+def closed_hours(spark: SparkSession, target: str) -> DataFrame:
+    """The hours published by ``hourly_outcomes`` as they closed, with the batch that closed them."""
+    return spark.read.schema(CLOSED_HOURS_SCHEMA).parquet(f"{target.rstrip('/')}/closed")
+
+
 def sliding_success_rate(
     spark: SparkSession, source: str, calls: DataFrame, target: str, checkpoint: str,
     files_per_batch: int | None = None,

@@ -85,11 +85,10 @@ def test_hourly_outcomes_in_arrival_order(spark, tmp_path):
     )
     _, expected = duckdb_rows(data_dir("sf0.01"), calls.HOURLY_OUTCOMES_SQL)
     assert_same_rows(_rows(result), expected)
-    from salesfloor.streaming.common import read_latest
-
-    closed = read_latest(spark, target + "/closed")
+    closed = calls.closed_hours(spark, target)
     assert closed.count() == closed.select("window_start", "outcome").distinct().count()
     assert 0 < closed.count() <= len(expected)
+    assert closed.select("batch").distinct().count() > 1
 
 
 def test_sessions_from_landed_calls(spark, tmp_path):
