@@ -36,3 +36,38 @@ def test_call_model_beats_base_rate_on_held_out(spark, sf001):
     assert len(test) > 100
     assert _log_loss(test, lambda r: r["p_sale"]) < _log_loss(test, lambda r: base)
     assert scored.count() == scored.select("call_id").distinct().count()
+
+
+def test_segments_are_nearest_centroids_on_built_rows(spark):
+    import random
+    import statistics
+
+    from salesfloor.operators.employees import employee_view
+    from salesfloor.plans import models
+    from salesfloor.schemas import EMPLOYEE_CALLS, EMPLOYEE_INFO
+
+    rng = random.Random(9)
+    # Made-up employees in three loose groups, plus rows missing a feature.
+    calls, info = [], []
+    for i in range(1, 301):
+        centre = [(20, 5_000), (60, 40_000), (90, 90_000)][i % 3]
+        made = 100
+        calls.append((i, "IT", made, int(min(made, max(0, rng.gauss(centre[0], 5))))))
+        info.append((i, f"E{i}", "a", float(max(0, rng.gauss(centre[1], 4_000)))))
+    calls += [(1001, "IT", 0, 0), (1002, "HR", 10, 5)]
+    info += [(1001, "Zero", "a", 10.0), (1002, "NoAmount", "a", None)]
+    view = employee_view(spark.createDataFrame(calls, EMPLOYEE_CALLS), spark.createDataFrame(info, EMPLOYEE_INFO))
+    rows = models.performer_segments(view, k=3).collect()
+    assert {r["id"] for r in rows} == set(range(1, 301))
+    rates = [r["rate"] for r in rows]
+    amounts = [r["sales_amount"] for r in rows]
+    mr, sr = statistics.mean(rates), statistics.stdev(rates)
+    ma, sa = statistics.mean(amounts), statistics.stdev(amounts)
+    points = {r["id"]: ((r["rate"] - mr) / sr, (r["sales_amount"] - ma) / sa, r["segment"]) for r in rows}
+    centres = {}
+    for x, y, s in points.values():
+        centres.setdefault(s, []).append((x, y))
+    centres = {s: (statistics.mean(p[0] for p in ps), statistics.mean(p[1] for p in ps)) for s, ps in centres.items()}
+    for x, y, s in points.values():
+        dist = {c: (x - cx) ** 2 + (y - cy) ** 2 for c, (cx, cy) in centres.items()}
+        assert dist[s] <= min(dist.values()) + 1e-9
