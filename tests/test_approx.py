@@ -170,3 +170,10 @@ def test_components_long_chain_and_random_graph(spark):
         ).collect()
     }
     assert got == _brute_components(pairs, nodes)
+
+
+def test_sketch_of_only_nulls_is_zero(spark):
+    # Made-up rows: one country whose sales all lack a company, and a null country.
+    df = spark.createDataFrame([("NL", None), ("NL", None), ("BE", "x"), (None, "y")], "country string, company string")
+    got = dict(map(tuple, approx.estimate(approx.distinct_sketches(df, "country", "company"), "country", "e").collect()))
+    assert got == {"NL": 0, "BE": 1, None: 1}
