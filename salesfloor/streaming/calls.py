@@ -198,7 +198,7 @@ WITH {_CALLS_ONCE}, h AS (
          replace(lower(trim(outcome)), ' ', '_') AS outcome, received_at AT TIME ZONE 'UTC' AS recv
   FROM l
 )
-SELECT window_start, outcome, count(*)::BIGINT AS calls FROM h
+SELECT window_start AT TIME ZONE 'UTC' AS window_start, outcome, count(*)::BIGINT AS calls FROM h
 WHERE recv <= window_start + INTERVAL 3 HOUR GROUP BY window_start, outcome
 """
 
@@ -208,7 +208,8 @@ WITH {_CALLS_ONCE}, {_DEPTS}, w AS (
          time_bucket(INTERVAL 15 MINUTE, l.started_at AT TIME ZONE 'UTC') - k * INTERVAL 15 MINUTE AS window_start
   FROM l LEFT JOIN dept ON l.caller_id = dept.id, range(4) t(k)
 )
-SELECT window_start, area, count(*)::BIGINT AS calls, count(*) FILTER (WHERE sale)::BIGINT AS sales,
+SELECT window_start AT TIME ZONE 'UTC' AS window_start, area, count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE sale)::BIGINT AS sales,
        (count(*) FILTER (WHERE sale)) * 100 / count(*)::DOUBLE AS success_pct
 FROM w GROUP BY window_start, area
 """
