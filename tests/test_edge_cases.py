@@ -185,3 +185,29 @@ def test_plans_use_group_limits_and_no_python(spark, sf001):
         assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan, name
     it_plan = jobs.it_data(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in it_plan and "EqualTo(area,IT)" in it_plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hourly_success_rate", "caller_daily_activity", "monthly_units_per_product", "call_delivery_lag",
+     "department_monthly_trend"],
+)
+def test_calendar_fields_ignore_the_session_time_zone(spark, sf001, name):
+    from salesfloor.plans import calls as call_plans
+    from salesfloor.plans import deals as deal_plans
+    from salesfloor.plans import jobs
+    from tests.oracle import check_against_sql
+
+    sql = {
+        "hourly_success_rate": call_plans.HOURLY_SUCCESS_RATE_SQL,
+        "caller_daily_activity": call_plans.CALLER_DAILY_ACTIVITY_SQL,
+        "call_delivery_lag": call_plans.CALL_DELIVERY_LAG_SQL,
+        "monthly_units_per_product": deal_plans.MONTHLY_UNITS_PER_PRODUCT_SQL,
+        "department_monthly_trend": deal_plans.DEPARTMENT_MONTHLY_TREND_SQL,
+    }[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        check_against_sql(getattr(jobs, name)(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
