@@ -1,22 +1,34 @@
 """Applying the personal-data change feed as a stream.
 
-The table is kept as versions (see ``streaming.common``), one per
-micro-batch.  Each version carries, per changed id, the ``seq`` of the change
-that produced it and a tombstone for deleted ids, so a change is applied only
-when it is newer than what the table already reflects.  Replaying a batch
-after a failure therefore rewrites the same version with the same rows, and
-an out-of-date change never resurrects a deleted employee.
+The table is partitioned by a hash bucket of the employee id.  Each
+micro-batch reads only the buckets its changes touch, merges the changes in
+and writes those buckets back with Spark's dynamic partition overwrite, so a
+batch costs the size of the buckets it touches, not of the whole table.
+
+Rows carry the ``seq`` of the change that produced them and deleted ids keep
+a tombstone, so a change is applied only when it is newer than what the table
+already holds: replaying a batch after a failure, even after some of its
+buckets were already written, leaves the table as one clean run would, and an
+out-of-date change never resurrects a deleted employee.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfloor.operators.merge import UPSERT_EMPLOYEE_INFO_SQL, VALUE_COLUMNS, last_changes
 from salesfloor.schemas import EMPLOYEE_UPDATES
+from salesfloor.session import checkpoint_root
+from salesfloor.sources import files
 from salesfloor.sources.tables import stream_source_path
-from salesfloor.streaming.common import latest_version, publish_version, read_latest, run_available
+from salesfloor.streaming.common import run_available
+
+TABLE_SCHEMA = "id long, name string, address string, sales_amount double, _seq long, _deleted boolean, bucket int"
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
 def _initial(base: DataFrame) -> DataFrame:
@@ -26,7 +38,7 @@ def _initial(base: DataFrame) -> DataFrame:
 
 
 def merge_batch(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The next version of the table after one batch of changes."""
+    """The rows of the table after one batch of changes, for the ids of ``current``."""
     latest = last_changes(changes)
     applied = current.groupBy("id").agg(F.max("_seq").alias("_applied"))
     newer = latest.join(applied, "id", "left").where(
@@ -39,28 +51,57 @@ def merge_batch(current: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("seq").alias("_seq"),
         (F.col("op") == F.lit("delete")).alias("_deleted"),
     )
-    return untouched.unionByName(changed)
+    return untouched.select("id", *VALUE_COLUMNS, "_seq", "_deleted").unionByName(changed)
+
+
+def _write_buckets(rows: DataFrame, table_dir: str) -> None:
+    (
+        rows.write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(table_dir)
+    )
 
 
 def employee_info_merge(
-    spark: SparkSession, base: DataFrame, source: str, table_dir: str, checkpoint: str,
+    spark: SparkSession,
+    base: DataFrame,
+    source: str,
+    table_dir: str,
+    checkpoint: str,
     files_per_batch: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Merge the change feed into the personal-data table; return the current table."""
+    """Merge the change feed into the personal-data table; return the current table.
+
+    On first use the table is created from ``base`` with exact repeated rows
+    collapsed.  ``buckets`` fixes the partitioning of the table for good.
+    """
+    checkpoint_root(spark)
+    if not files.exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS"):
+        initial = _initial(base).withColumn("bucket", _bucket(buckets))
+        initial.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+
     reader = spark.readStream.schema(EMPLOYEE_UPDATES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(stream_source_path(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, table_dir, before=batch_id)
-        current = spark.read.parquet(previous) if previous else _initial(base)
-        publish_version(merge_batch(current, batch), table_dir, batch_id)
+        touched = batch.select(_bucket(buckets).alias("bucket")).distinct()
+        current = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).join(touched, "bucket", "left_semi")
+        merged = merge_batch(current.drop("bucket"), batch).withColumn("bucket", _bucket(buckets))
+        # Pin the merged rows before overwriting the buckets they were read from.
+        _write_buckets(merged.checkpoint(), table_dir)
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
-    if latest_version(spark, table_dir) is None:
-        publish_version(_initial(base), table_dir, 0)
-    return read_latest(spark, table_dir).where(~F.col("_deleted")).select("id", *VALUE_COLUMNS)
+    return current_table(spark, table_dir)
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The personal-data table as it stands, without tombstones."""
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
+    return rows.where(~F.col("_deleted")).select("id", *VALUE_COLUMNS)
 
 
 # Reference SQL (DuckDB): the table after all changes equals the batch merge.

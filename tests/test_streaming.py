@@ -137,3 +137,33 @@ def test_merge_batch_replay_changes_nothing(spark):
 
 def test_stream_jobs_over_table_folder(spark):
     check_against_sql(streams.stream_country_units(spark, data_dir("sf0.01")), data_dir("sf0.01"), deals.COUNTRY_UNITS_SQL)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    from salesfloor.schemas import EMPLOYEE_INFO
+
+    # Made-up employees and one made-up change.
+    base = spark.createDataFrame([(i, f"n{i}", "a", 1.0) for i in range(1, 201)], EMPLOYEE_INFO)
+    src, table, ckpt = tmp_path / "changes", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    os.makedirs(src)
+    merge.employee_info_merge(spark, base, str(src), table, ckpt)
+
+    def snapshot():
+        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
+
+    before = snapshot()
+    change = pd.DataFrame(
+        {"seq": [1], "id": [5], "op": ["upsert"], "changed_at": [pd.Timestamp(dt.datetime(2026, 1, 1), tz="UTC")],
+         "name": ["Five"], "address": ["b"], "sales_amount": [2.0]}
+    )
+    change.to_parquet(src / "c1.parquet", coerce_timestamps="us")
+    result = merge.employee_info_merge(spark, base, str(src), table, ckpt)
+    after = snapshot()
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1
+    assert result.where("id = 5").collect()[0]["name"] == "Five"
+    assert result.count() == 200
