@@ -68,7 +68,6 @@ extra_insight_two = _on_tables(reports.extra_insight_two, "view")
 top_sellers_per_department = _on_tables(reports.top_sellers_per_department, "view")
 address_components = _on_tables(reports.address_components, "employee_info")
 best_salesperson = _on_tables(reports.best_salesperson, "deals", "view")
-top_3_most_sold_per_department_netherlands = _on_tables(reports.top_products, "deals", "employee_calls")
 
 
 def marketing_address_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +95,11 @@ def top_3_above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_performers(_view(spark, tables_dir), min_rate=75.0, amount_order="numeric")
 
 
+def top_3_most_sold_per_department_netherlands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three products with the most units sold in the Netherlands per caller department."""
+    return reports.top_products(read_table(spark, tables_dir, "deals"), read_table(spark, tables_dir, "employee_calls"))
+
+
 def top_3_products_per_country_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three most-sold products per country and caller department."""
     return reports.top_products(

@@ -20,6 +20,7 @@ def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_department_call_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running calls and sales per caller department from the call stream, each call once."""
     target, ckpt = _dirs(spark, "department_call_totals")
     return calls.department_call_totals(
         spark, table_path(tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"), target, ckpt
@@ -27,11 +28,13 @@ def stream_department_call_totals(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per event-time hour and outcome, each hour closed once two hours after it ends; later records dropped."""
     target, ckpt = _dirs(spark, "hourly_outcomes")
     return calls.hourly_outcomes(spark, table_path(tables_dir, "call_log"), target, ckpt)
 
 
 def stream_sliding_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, sales and success percentage per department over one-hour windows sliding every 15 minutes."""
     target, ckpt = _dirs(spark, "sliding_success_rate")
     return calls.sliding_success_rate(
         spark, table_path(tables_dir, "call_log"), read_table(spark, tables_dir, "employee_calls"), target, ckpt
@@ -39,27 +42,32 @@ def stream_sliding_success_rate(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_caller_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working sessions per caller (no gap over 30 minutes) from the calls landed exactly once."""
     target, ckpt = _dirs(spark, "landed_calls")
     landed = calls.land_calls_once(spark, table_path(tables_dir, "call_log"), target, ckpt)
     return calls.caller_sessions(landed)
 
 
 def stream_country_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running sales and units per country from the sales stream, each sale once."""
     target, ckpt = _dirs(spark, "country_units")
     return deals.country_units(spark, table_path(tables_dir, "deals"), target, ckpt)
 
 
 def stream_best_salesperson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live leader board: per country, the caller with the most units so far."""
     target, ckpt = _dirs(spark, "best_salesperson_board")
     return deals.best_salesperson_board(spark, table_path(tables_dir, "deals"), target, ckpt)
 
 
 def stream_deals_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales stream landed in a table where every sale appears exactly once."""
     target, ckpt = _dirs(spark, "landed_sales")
     return deals.land_sales_once(spark, table_path(tables_dir, "deals"), target, ckpt)
 
 
 def stream_employee_info_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal-data change feed applied as a stream to the personal data table."""
     target, ckpt = _dirs(spark, "employee_info_stream")
     return merge.employee_info_merge(
         spark, read_table(spark, tables_dir, "employee_info"), table_path(tables_dir, "employee_updates"), target, ckpt
