@@ -42,10 +42,9 @@ def stream_sliding_success_rate(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_caller_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Working sessions per caller (no gap over 30 minutes) from the calls landed exactly once."""
-    target, ckpt = _dirs(spark, "landed_calls")
-    landed = calls.land_calls_once(spark, table_path(tables_dir, "call_log"), target, ckpt)
-    return calls.caller_sessions(landed)
+    """Working sessions per caller (no gap over 30 minutes), kept up to date as calls arrive."""
+    target, ckpt = _dirs(spark, "caller_sessions")
+    return calls.caller_sessions_stream(spark, table_path(tables_dir, "call_log"), target, ckpt)
 
 
 def stream_country_units(spark: SparkSession, tables_dir: str) -> DataFrame:

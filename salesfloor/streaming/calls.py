@@ -8,14 +8,16 @@ employee, joined to the stream without state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfloor.functions.calendar import hour_start
 from salesfloor.functions.text import canonical_outcome, is_sale
 from salesfloor.operators.employees import caller_departments
-from salesfloor.operators.sessions import sessionize
+from salesfloor.operators.sessions import segments, sessionize, stitch
 from salesfloor.schemas import CALL_LOG
+from salesfloor.session import checkpoint_root
 from salesfloor.sources import files
 from salesfloor.sources.tables import stream_source_path
 from salesfloor.streaming.common import (
@@ -152,24 +154,19 @@ def land_calls_once(
     return spark.read.schema(CALL_LOG).parquet(target)
 
 
-def caller_sessions(landed_calls: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Working sessions per caller from the landed calls.
+SESSION_GAP_S = 30 * 60
+SESSION_BUCKET_S = 3600
+_SECONDS_PER_DAY = 86400
 
-    A session is a maximal run of calls each starting at most ``gap_minutes``
-    after the previous one.  Late records simply land in the table; sessions
-    are derived from the whole table, so a late call merges or splits sessions
-    as its start time dictates.
-    """
-    sessions = sessionize(
-        landed_calls,
-        "caller_id",
-        "started_at",
-        gap_minutes * 60,
-        {
-            "sales": is_sale("outcome").cast("long"),
-            "talk_s": F.coalesce(F.col("duration_s"), F.lit(0)).cast("long"),
-        },
-    )
+
+def _session_sums() -> dict[str, Column]:
+    return {
+        "sales": is_sale("outcome").cast("long"),
+        "talk_s": F.coalesce(F.col("duration_s"), F.lit(0)).cast("long"),
+    }
+
+
+def _shape_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         "caller_id",
         "session_start",
@@ -180,6 +177,112 @@ def caller_sessions(landed_calls: DataFrame, gap_minutes: int = 30) -> DataFrame
     )
 
 
+def caller_sessions(landed_calls: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Working sessions per caller from a table of calls, each call once.
+
+    A session is a maximal run of calls each starting at most ``gap_minutes``
+    after the previous one.
+    """
+    return _shape_sessions(sessionize(landed_calls, "caller_id", "started_at", gap_minutes * 60, _session_sums()))
+
+
+def caller_sessions_stream(
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Working sessions per caller, kept up to date as call records arrive.
+
+    Each micro-batch of new calls (copies dropped by a streaming
+    ``dropDuplicates``) is landed under ``<target>/calls/day=<d>/batch=<id>``;
+    then only the session segments of the (caller, hour) pieces the batch
+    touched are recomputed from the landed calls of those pieces, and only the
+    touched days of ``<target>/segments`` are rewritten.  The work per batch
+    follows the hours it touches, not the history, even for the caller making
+    a third of all calls.  Late records land in their own hour and re-cut its
+    segments, so they merge or split sessions as their start time dictates.
+    Replaying a batch rewrites the same folders with the same rows.  Sessions
+    are stitched from the segments on read.  Writes are grouped by day (one
+    file per touched day), so bound the batch size with ``files_per_batch``
+    when replaying a long backlog.
+    """
+    checkpoint_root(spark)
+    calls_dir = f"{target.rstrip('/')}/calls"
+    segments_dir = f"{target.rstrip('/')}/segments"
+    stream = read_call_stream(spark, source, files_per_batch).dropDuplicates(["call_id"])
+    day_of_bucket = (F.col("_b") * F.lit(SESSION_BUCKET_S) / F.lit(_SECONDS_PER_DAY)).cast("long")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch is used three times; keep it rather than recompute it.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply_batch(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.withColumn(
+            "day", F.floor(F.unix_micros("started_at") / F.lit(_SECONDS_PER_DAY * 1_000_000)).cast("long")
+        ).withColumn("batch", F.lit(batch_id).cast("long"))
+        (
+            landed.repartition("day")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("day", "batch")
+            .parquet(calls_dir)
+        )
+        touched = (
+            batch.select(
+                F.col("caller_id").alias("_k"),
+                F.floor(F.unix_micros("started_at") / F.lit(SESSION_BUCKET_S * 1_000_000)).alias("_b"),
+            )
+            .distinct()
+            .withColumn("day", day_of_bucket)
+            .checkpoint()
+        )
+        days = touched.select("day").distinct()
+        history = spark.read.schema(LANDED_CALLS_SCHEMA).parquet(calls_dir).join(days, "day", "left_semi")
+        history = history.join(
+            touched,
+            (history["caller_id"] == touched["_k"])
+            & (F.floor(F.unix_micros(history["started_at"]) / F.lit(SESSION_BUCKET_S * 1_000_000)) == touched["_b"]),
+            "left_semi",
+        )
+        fresh = segments(history, "caller_id", "started_at", SESSION_GAP_S, _session_sums(), SESSION_BUCKET_S)
+        fresh = fresh.withColumn("day", day_of_bucket)
+        if files.exists(spark, segments_dir):
+            kept = (
+                spark.read.schema(SEGMENTS_SCHEMA)
+                .parquet(segments_dir)
+                .join(days, "day", "left_semi")
+                .join(touched.select("_k", "_b"), ["_k", "_b"], "left_anti")
+            )
+            fresh = kept.unionByName(fresh)
+        # Pin the new segments before overwriting the days they were read from.
+        (
+            fresh.checkpoint()
+            .repartition("day")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("day")
+            .parquet(segments_dir)
+        )
+
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    return session_table(spark, target)
+
+
+def session_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current sessions, stitched from the segments table of ``caller_sessions_stream``."""
+    segs = spark.read.schema(SEGMENTS_SCHEMA).parquet(f"{target.rstrip('/')}/segments")
+    return _shape_sessions(stitch(segs, "caller_id", SESSION_GAP_S, ["sales", "talk_s"]))
+
+
+LANDED_CALLS_SCHEMA = (
+    "call_id long, caller_id long, started_at timestamp, duration_s int, outcome string, "
+    "received_at timestamp, day long, batch long"
+)
+SEGMENTS_SCHEMA = "_k long, _b long, _seg long, _first long, _last long, _events long, sales long, talk_s long, day long"
+
+
 # Reference SQL (DuckDB) for the final results of the call streams.
 
 _CALLS_ONCE = "l AS (SELECT DISTINCT ON (call_id) * FROM call_log)"

@@ -167,3 +167,43 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(changed) == 1
     assert result.where("id = 5").collect()[0]["name"] == "Five"
     assert result.count() == 200
+
+
+def test_incremental_sessions_with_restart(spark, tmp_path):
+    target, ckpt = str(tmp_path / "target"), str(tmp_path / "ckpt")
+    result = _restarting(
+        tmp_path, "call_log", lambda src: calls.caller_sessions_stream(spark, src, target, ckpt, files_per_batch=2)
+    )
+    _, expected = duckdb_rows(data_dir("odd"), calls.CALLER_SESSIONS_SQL)
+    assert_same_rows(_rows(result), expected)
+
+
+def test_late_call_rewrites_only_its_day(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+
+    # Made-up calls of one caller on two days, then a late call on the first day.
+    def calls_frame(rows):
+        df = pd.DataFrame(rows, columns=["call_id", "caller_id", "started_at", "duration_s", "outcome", "received_at"])
+        for c in ("started_at", "received_at"):
+            df[c] = pd.to_datetime(df[c], utc=True)
+        return df.astype({"call_id": "int64", "caller_id": "int64", "duration_s": "Int32"})
+
+    d1, d2 = dt.datetime(2026, 3, 1, 9), dt.datetime(2026, 3, 5, 9)
+    src, target, ckpt = tmp_path / "src", str(tmp_path / "t"), str(tmp_path / "c")
+    os.makedirs(src)
+    calls_frame([(1, 7, d1, 10, "sale", d1), (2, 7, d1 + dt.timedelta(minutes=40), 5, "no_sale", d1),
+                 (3, 7, d2, 1, "sale", d2)]).to_parquet(src / "a.parquet", coerce_timestamps="us")
+    os.utime(src / "a.parquet", (1_700_000_000, 1_700_000_000))
+    first = sorted(_rows(calls.caller_sessions_stream(spark, str(src), target, ckpt)))
+    assert [r[3] for r in first] == [1, 1, 1]
+    seg_dir = os.path.join(target, "segments")
+    before = {d: sorted(os.listdir(os.path.join(seg_dir, d))) for d in os.listdir(seg_dir) if d.startswith("day=")}
+    late = d1 + dt.timedelta(minutes=20)
+    calls_frame([(4, 7, late, 2, "sale", d2)]).to_parquet(src / "b.parquet", coerce_timestamps="us")
+    os.utime(src / "b.parquet", (1_700_000_100, 1_700_000_100))
+    second = sorted(_rows(calls.caller_sessions_stream(spark, str(src), target, ckpt)))
+    assert [(r[3], r[4], r[5]) for r in second] == [(3, 2, 17), (1, 1, 1)]
+    after = {d: sorted(os.listdir(os.path.join(seg_dir, d))) for d in os.listdir(seg_dir) if d.startswith("day=")}
+    assert sum(before[d] != after[d] for d in before) == 1
