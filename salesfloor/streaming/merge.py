@@ -55,8 +55,10 @@ def merge_batch(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _write_buckets(rows: DataFrame, table_dir: str) -> None:
+    """Replace the buckets present in ``rows``, one file per bucket."""
     (
-        rows.write.option("partitionOverwriteMode", "dynamic")
+        rows.repartition("bucket")
+        .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("bucket")
         .parquet(table_dir)
@@ -75,12 +77,13 @@ def employee_info_merge(
     """Merge the change feed into the personal-data table; return the current table.
 
     On first use the table is created from ``base`` with exact repeated rows
-    collapsed.  ``buckets`` fixes the partitioning of the table for good.
+    collapsed.  ``buckets`` fixes the partitioning of the table for good; pick
+    it so that one bucket is a comfortable file (a few hundred MB at most).
     """
     checkpoint_root(spark)
     if not files.exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS"):
         initial = _initial(base).withColumn("bucket", _bucket(buckets))
-        initial.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+        initial.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
     reader = spark.readStream.schema(EMPLOYEE_UPDATES)
     if files_per_batch:
