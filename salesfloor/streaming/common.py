@@ -19,13 +19,13 @@ from salesfloor.sources.versioned import latest_version, read_current, version_p
 __all__ = ["latest_version", "publish_version", "read_latest", "run_available", "publish_each_batch", "version_path"]
 
 
-
 def publish_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write ``df`` as the version of ``table_dir`` for micro-batch ``batch_id``."""
     write_version(df, table_dir, batch_id)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table published batch by batch."""
     return read_current(spark, table_dir)
 
 
