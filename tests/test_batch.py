@@ -127,3 +127,27 @@ def test_command_line_publishes_reports(odd, tmp_path, capsys, spark):
     assert sorted(printed) == sorted(batch.REPORT_NAMES)
     for name in batch.REPORT_NAMES:
         assert os.listdir(tmp_path / "cli" / name) == [f"{name}.csv"]
+
+
+def test_csv_reader_handles_export_quirks(spark, tmp_path):
+    from salesfloor.schemas import EMPLOYEE_CALLS
+    from salesfloor.sources.csv import read_csv_inferred
+
+    # Made-up export: CRLF line ends, a quoted comma, doubled quotes, an empty
+    # quoted field and an empty unquoted field.
+    text = (
+        'id,name,address,sales_amount\r\n'
+        '1,"Doe, John","Hof ""De Tuin"" 1, 1234 AB, Zwolle",1000.5\r\n'
+        '2,"",,\r\n'
+    )
+    path = tmp_path / "info.csv"
+    path.write_bytes(text.encode("utf-8"))
+    rows = sorted(map(tuple, read_csv(spark, str(path), EMPLOYEE_INFO).collect()), key=str)
+    assert rows == [(1, "Doe, John", 'Hof "De Tuin" 1, 1234 AB, Zwolle', 1000.5), (2, "", None, None)]
+    calls = tmp_path / "calls.csv"
+    calls.write_bytes(b"id,area,calls_made,calls_successful\r\n1,IT,50,10\r\n2,HR,,3\r\n")
+    inferred = read_csv_inferred(spark, str(calls))
+    assert [f.dataType.simpleString() for f in inferred.schema] == ["int", "string", "int", "int"]
+    assert sorted(map(tuple, inferred.collect())) == [(1, "IT", 50, 10), (2, "HR", None, 3)]
+    typed = read_csv(spark, str(calls), EMPLOYEE_CALLS)
+    assert sorted(map(tuple, typed.collect())) == [(1, "IT", 50, 10), (2, "HR", None, 3)]
