@@ -8,7 +8,6 @@ employee, joined to the stream without state.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,8 @@ HOURLY_ALLOWED_LATENESS_S = 2 * 3600
 
 CLOSED_HOURS_SCHEMA = "window_start timestamp, outcome string, calls long, batch long"
 
+_SECONDS_PER_DAY = 86400
+
 
 def read_call_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CALL_LOG)
@@ -89,12 +90,15 @@ def hourly_outcomes(
     folders with the same rows.  Returns the counts of all hours after the
     whole input.
     """
+    checkpoint_root(spark)
     stream = _counted_hours(read_call_stream(spark, source, files_per_batch)).dropDuplicates(["call_id"])
     counts_dir = f"{target.rstrip('/')}/counts"
     closed_dir = f"{target.rstrip('/')}/closed"
     deadline_us = (3600 + HOURLY_ALLOWED_LATENESS_S) * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Materialise the batch once, so the stateful de-duplication runs once.
+        batch = batch.checkpoint()
         added = batch.groupBy(
             hour_start("started_at").alias("window_start"), F.col("outcome_c").alias("outcome")
         ).agg(F.count(F.lit(1)).alias("calls"))
@@ -129,20 +133,60 @@ def sliding_success_rate(
     spark: SparkSession, source: str, calls: DataFrame, target: str, checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Calls and sales per department over one-hour windows sliding every 15 minutes."""
+    """Calls and sales per department over one-hour windows sliding every 15 minutes.
+
+    No record is dropped for lateness, so the aggregation keeps every window.
+    Each micro-batch emits only the windows it changed (update mode); they
+    replace their rows in ``target``, a table partitioned by the UTC day of the
+    window start, and only the days they fall in are rewritten.  A replayed
+    batch emits the same rows and rewrites the same days.
+    """
+    checkpoint_root(spark)
     stream = _with_department(read_call_stream(spark, source, files_per_batch).dropDuplicates(["call_id"]), calls)
     counts = stream.groupBy(F.window("started_at", "1 hour", "15 minutes"), "area").agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(is_sale("outcome")).alias("sales")
     )
-    shaped = counts.select(
-        F.col("window.start").alias("window_start"),
+    changed = counts.select(F.col("window.start").alias("window_start"), "area", "calls", "sales")
+    day = F.floor(F.unix_micros("window_start") / F.lit(_SECONDS_PER_DAY * 1_000_000)).cast("long")
+
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        # The batch is read several times below; materialise it once, so the
+        # stateful part of its plan runs once.
+        updated = updated.withColumn("day", day).checkpoint()
+        rows = updated
+        if files.exists(spark, target):
+            days = updated.select("day").distinct()
+            keys = updated.select(F.col("window_start").alias("_ws"), F.col("area").alias("_area"))
+            old = spark.read.schema(SLIDING_SCHEMA).parquet(target).join(days, "day", "left_semi")
+            old = old.join(keys, (old["window_start"] == keys["_ws"]) & old["area"].eqNullSafe(keys["_area"]), "left_anti")
+            rows = old.unionByName(updated)
+        # Pin the rows before overwriting the days they were read from.
+        (
+            rows.checkpoint()
+            .repartition("day")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("day")
+            .parquet(target)
+        )
+
+    run_available(changed.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    return sliding_table(spark, target)
+
+
+def sliding_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current sliding-window counts with their success percentage."""
+    rows = spark.read.schema(SLIDING_SCHEMA).parquet(target)
+    return rows.select(
+        "window_start",
         "area",
         "calls",
         "sales",
         F.try_divide(F.col("sales") * F.lit(100), F.col("calls")).cast("double").alias("success_pct"),
     )
-    run_available(shaped.writeStream.outputMode("complete").foreachBatch(publish_each_batch(target)), checkpoint)
-    return read_latest(spark, target)
+
+
+SLIDING_SCHEMA = "window_start timestamp, area string, calls long, sales long, day long"
 
 
 def land_calls_once(
@@ -156,7 +200,6 @@ def land_calls_once(
 
 SESSION_GAP_S = 30 * 60
 SESSION_BUCKET_S = 3600
-_SECONDS_PER_DAY = 86400
 
 
 def _session_sums() -> dict[str, Column]:
@@ -211,14 +254,9 @@ def caller_sessions_stream(
     day_of_bucket = (F.col("_b") * F.lit(SESSION_BUCKET_S) / F.lit(_SECONDS_PER_DAY)).cast("long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used three times; keep it rather than recompute it.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read several times; materialise it once, so the
+        # stateful de-duplication in its plan runs once.
+        batch = batch.checkpoint()
         landed = batch.withColumn(
             "day", F.floor(F.unix_micros("started_at") / F.lit(_SECONDS_PER_DAY * 1_000_000)).cast("long")
         ).withColumn("batch", F.lit(batch_id).cast("long"))
