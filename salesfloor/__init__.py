@@ -14,10 +14,12 @@ Layout:
 * ``operators``  reusable table operators (employee view, per-group top n,
   once-per-key, duplicate marking, exact quantiles, sessions, components,
   change-feed merge, sampling)
-* ``sources``    table, CSV and file-publishing helpers
+* ``sources``    tables with declared schemas, CSV read and single-file
+  publishing, SQL over the tables as views, versioned tables
 * ``plans``      the jobs themselves, as ``DataFrame -> DataFrame`` functions,
   plus ``plans.jobs`` which loads a folder of tables and runs one job
-* ``streaming``  Structured Streaming versions of the running totals
+* ``streaming``  Structured Streaming jobs: running totals, hourly and
+  sliding windows, sessions, exactly-once landing, the change-feed merge
 """
 
 __version__ = "0.1.0"
