@@ -55,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(neighbours.unionByName(selves))
 
 
-def star_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def star_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id in it, and the component size.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (undirected).
@@ -63,15 +63,14 @@ def star_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -
     """
     checkpoint_root(nodes.sparkSession)
     current = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-        changed += current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        changed = bool(
+            nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
+            or current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        )
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
     centre = current.groupBy("u").agg(F.min("v").alias("component_id"))
     labelled = nodes.select("node").distinct().join(centre, F.col("node") == F.col("u"), "left").select(
         "node", F.coalesce("component_id", "node").alias("component_id")
@@ -80,7 +79,7 @@ def star_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -
     return labelled.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
-def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Components of nodes linked through shared groups.
 
     ``edges`` has ``node`` and ``group``.  Each node of a group is linked to the
@@ -89,4 +88,4 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     pairs = edges.select("node", "group").distinct()
     hub = pairs.groupBy("group").agg(F.min("node").alias("_hub"))
     links = pairs.join(hub, "group").select(F.col("node").alias("u"), F.col("_hub").alias("v"))
-    return star_components(nodes, links, max_rounds)
+    return star_components(nodes, links)
