@@ -127,7 +127,7 @@ def plan_index(sample: np.ndarray, total: int, distance: int) -> list[tuple[int,
 def link(nodes: DataFrame, distance: int = 4) -> DataFrame:
     """Group the distinct fingerprints in column ``node``: node, component_id."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toPandas()["node"].to_numpy(np.int64)
-    index = plan_index(sample.view(np.uint64), nodes.count(), distance)
+    index = plan_index(sample.view(np.uint64), max(nodes.count(), 1), distance)
 
     def keys(flips: bool) -> Column:
         return F.explode(
