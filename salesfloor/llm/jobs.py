@@ -13,6 +13,7 @@ from salesfloor.llm import (
     quality,
     secrets,
     simhash,
+    substring_dedup,
     token_counts,
 )
 from salesfloor.llm.common import read_texts
@@ -112,3 +113,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(docs).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier."""
+    docs = read_texts(spark, folder, "documents").select("doc_id", "text")
+    left = substring_dedup.remove_repeats(docs)
+    c = F.col(left.columns[-1])
+    return left.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        c["n_removed"].alias("n_removed"),
+        c["n_spans"].alias("n_spans"),
+        _digest(c["kept"]).alias("kept_sha256"),
+    )

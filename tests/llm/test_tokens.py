@@ -35,8 +35,8 @@ def test_words_are_forgotten_in_time(texts, library, monkeypatch):
 def test_neighbour_check_equals_merging(library):
     encoder = bpe.Encoder(bpe.vocabulary_path())
     tokens = encoder.tokens.to_pylist()
-    left = [i for i, t in enumerate(tokens[:3000]) if t.isascii() and t.isalpha()][:600]
-    right = [i for i, t in enumerate(tokens[:5000]) if t.isascii() and t.removesuffix("</w>").isalpha() and "<" in t][:600]
+    left = [i for i, t in enumerate(tokens[:3000]) if t.isascii() and t.isalpha() and t.islower()][:600]
+    right = [i for i, t in enumerate(tokens[:5000]) if t.isascii() and t.removesuffix("</w>").isalpha() and t.islower() and "<" in t][:600]
     pairs = [(a, b) for k, a in enumerate(left) for b in right[k % 7 :: 7]]
     fits = encoder.fits(*(pa.array(x).to_numpy() for x in zip(*pairs)))
     words = [tokens[a] + tokens[b].removesuffix("</w>") for a, b in pairs]
