@@ -347,8 +347,8 @@ def department_monthly_trend(deals: DataFrame, calls: DataFrame) -> DataFrame:
 
     Sales are counted once per id and summed per (caller, month) before the
     department lookup; the month-over-month change is a window over the
-    small (department, month) table.  ``units_change`` is NULL for a
-    department's first month and whenever either month's units are NULL.
+    small (department, month) table.  ``units_change`` is NULL where the
+    department has no sales in the month before or either month's units are NULL.
     """
     per_caller = sales_once(deals, "caller_id", "sold_at", "quantity").groupBy(
         "caller_id", month_start("sold_at").alias("month")
@@ -357,8 +357,10 @@ def department_monthly_trend(deals: DataFrame, calls: DataFrame) -> DataFrame:
     monthly = enriched.groupBy("area", "month").agg(
         F.sum("_d").cast("long").alias("deals"), F.sum("_u").cast("long").alias("units")
     )
-    prev = F.lag("units").over(Window.partitionBy("area").orderBy("month"))
-    return monthly.withColumn("units_change", (F.col("units") - prev).cast("long"))
+    by_month = Window.partitionBy("area").orderBy("month")
+    adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
+    change = F.when(adjacent, F.col("units") - F.lag("units").over(by_month))
+    return monthly.withColumn("units_change", change.cast("long"))
 
 
 CALLER_CONVERSION_FUNNEL_SQL = """
@@ -389,6 +391,6 @@ m AS (
   FROM s LEFT JOIN dept ON s.caller_id = dept.id GROUP BY ALL
 )
 SELECT area, month, deals, units,
-       (units - lag(units) OVER (PARTITION BY area ORDER BY month))::BIGINT AS units_change
-FROM m
+       CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH THEN units - lag(units) OVER w END::BIGINT AS units_change
+FROM m WINDOW w AS (PARTITION BY area ORDER BY month)
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.functions.address import postcode_region
-from salesfloor.functions.rates import rounded_rate, success_rate
+from salesfloor.functions.rates import rounded_rate, success_rate, varies
 from salesfloor.operators.quantiles import exact_quantiles
 
 
@@ -68,14 +68,17 @@ def sales_rate_regression(view: DataFrame) -> DataFrame:
         F.regr_sxy(y, x).alias("_sxy"),
         F.regr_avgx(y, x).alias("_ax"),
         F.regr_avgy(y, x).alias("_ay"),
+        varies(x, y).alias("_x_varies"),
+        varies(y, x).alias("_y_varies"),
     )
-    slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
+    slope = F.when(F.col("_x_varies"), F.try_divide(F.col("_sxy"), F.col("_sxx")))
+    fit = F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx") * F.col("_syy"))
     return agg.select(
         "area",
         "n",
         slope.alias("slope"),
         (F.col("_ay") - slope * F.col("_ax")).alias("intercept"),
-        F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx") * F.col("_syy")).alias("r2"),
+        F.when(F.col("_x_varies") & F.col("_y_varies"), fit).alias("r2"),
     )
 
 

@@ -8,6 +8,8 @@ employee, joined to the stream without state.
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,10 @@ def department_call_totals(
     return read_latest(spark, target)
 
 
+#: Records at the end of a batch whose median arrival time closes hours.
+CLOCK_RECORDS = 21
+
+
 def _counted_hours(log: DataFrame) -> DataFrame:
     """Records that meet the lateness rule, with their hour and canonical outcome."""
     ws = hour_start("started_at")
@@ -84,14 +90,16 @@ def hourly_outcomes(
     Each batch adds its counts to ``<target>/counts``, a versioned table of all
     hours, and appends to ``<target>/closed/batch=<id>`` the hours whose
     deadline (end plus allowed lateness) lies before the log's arrival clock
-    and that no earlier batch closed.  The clock is the median arrival time of
-    the batch, which a few replayed copies far from their place cannot move
-    the way they would move a maximum.  A replayed batch rewrites its own
+    and that no earlier batch closed.  The clock is the median arrival time of the
+    last few records of the newest file, which a replayed copy far from its
+    place cannot move.  A replayed batch rewrites its own
     folders with the same rows.  Returns the counts of all hours after the
     whole input.
     """
     checkpoint_root(spark)
-    stream = _counted_hours(read_call_stream(spark, source, files_per_batch)).dropDuplicates(["call_id"])
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    log = read_call_stream(spark, source, files_per_batch).withColumn("_place", place)
+    stream = _counted_hours(log).dropDuplicates(["call_id"])
     counts_dir = f"{target.rstrip('/')}/counts"
     closed_dir = f"{target.rstrip('/')}/closed"
     deadline_us = (3600 + HOURLY_ALLOWED_LATENESS_S) * 1_000_000
@@ -113,8 +121,9 @@ def hourly_outcomes(
         publish_version(added, counts_dir, batch_id)
         counts = spark.read.parquet(version_path(counts_dir, batch_id))
 
-        clock = batch.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5, 10000)).first()[0]
-        due = counts.where(F.unix_micros("window_start") + F.lit(deadline_us) < F.lit(clock if clock is not None else -1))
+        newest = batch.orderBy(F.desc("_place")).limit(CLOCK_RECORDS).select(F.unix_micros("received_at")).collect()
+        clock = statistics.median_low(r[0] for r in newest) if newest else -1
+        due = counts.where(F.unix_micros("window_start") + F.lit(deadline_us) < F.lit(clock))
         if files.exists(spark, closed_dir):
             earlier = spark.read.schema(CLOSED_HOURS_SCHEMA).parquet(closed_dir).where(F.col("batch") < F.lit(batch_id))
             due = due.join(earlier.select("window_start").distinct(), "window_start", "left_anti")

@@ -10,15 +10,17 @@ from salesfloor.plans import jobs
 def test_segments_cover_rows_and_order_by_sales(spark, sf001):
     seg = jobs.performer_segments(spark, sf001)
     rows = seg.collect()
-    view = jobs._view(spark, sf001).where(
+    view = jobs._view(spark, sf001)
+    complete = view.where(
         "sales_amount IS NOT NULL AND calls_made IS NOT NULL AND calls_made != 0 AND calls_successful IS NOT NULL"
     )
     assert len(rows) == view.count()
-    means = seg.groupBy("segment").agg(F.avg("sales_amount").alias("m")).orderBy("segment").collect()
+    assert sum(r["segment"] is not None for r in rows) == complete.count()
+    means = seg.where("segment is not null").groupBy("segment").agg(F.avg("sales_amount").alias("m")).orderBy("segment").collect()
     assert [r["segment"] for r in means] == list(range(len(means)))
     assert all(a["m"] <= b["m"] for a, b in zip(means, means[1:]))
-    again = sorted((r["id"], r["segment"]) for r in jobs.performer_segments(spark, sf001).collect())
-    assert again == sorted((r["id"], r["segment"]) for r in rows)
+    again = sorted((str(r["id"]), str(r["segment"])) for r in jobs.performer_segments(spark, sf001).collect())
+    assert again == sorted((str(r["id"]), str(r["segment"])) for r in rows)
 
 
 def _log_loss(rows, p_of):
@@ -58,6 +60,8 @@ def test_segments_are_nearest_centroids_on_built_rows(spark):
     info += [(1001, "Zero", "a", 10.0), (1002, "NoAmount", "a", None)]
     view = employee_view(spark.createDataFrame(calls, EMPLOYEE_CALLS), spark.createDataFrame(info, EMPLOYEE_INFO))
     rows = models.performer_segments(view, k=3).collect()
+    assert {r["id"] for r in rows if r["segment"] is None} == {1001, 1002}
+    rows = [r for r in rows if r["segment"] is not None]
     assert {r["id"] for r in rows} == set(range(1, 301))
     rates = [r["rate"] for r in rows]
     amounts = [r["sales_amount"] for r in rows]

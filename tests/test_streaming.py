@@ -76,6 +76,29 @@ def test_stream_with_restart_matches_sql(spark, tmp_path, job, table, sql, uses_
     assert_same_rows(_rows(result), expected)
 
 
+def _due_hours():
+    """Hours whose deadline, two hours after their end, lies before the log's last records arrived."""
+    _, rows = duckdb_rows(
+        data_dir("sf0.01"),
+        """WITH l AS (SELECT *, row_number() OVER () AS n FROM call_log),
+        clock AS (SELECT median(received_at) AS at FROM (SELECT received_at FROM l ORDER BY n DESC LIMIT 21)),
+        h AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, started_at) AS hour FROM l
+              WHERE received_at <= time_bucket(INTERVAL 1 HOUR, started_at) + INTERVAL 3 HOUR)
+        SELECT epoch_us(hour) FROM h, clock WHERE hour + INTERVAL 3 HOUR < clock.at""",
+    )
+    return {r[0] for r in rows}
+
+
+def _closed_in_time(closed):
+    return {r[0] for r in closed.selectExpr("unix_micros(window_start)").distinct().collect()}
+
+
+def test_one_batch_closes_every_due_hour(spark, tmp_path):
+    target = str(tmp_path / "target")
+    calls.hourly_outcomes(spark, f"{data_dir('sf0.01')}/call_log.parquet", target, str(tmp_path / "ckpt"))
+    assert _closed_in_time(calls.closed_hours(spark, target)) == _due_hours()
+
+
 def test_hourly_outcomes_in_arrival_order(spark, tmp_path):
     # The hourly job relies on the log being in arrival order, as the sample
     # tables are (the odd tables are shuffled).
@@ -87,7 +110,7 @@ def test_hourly_outcomes_in_arrival_order(spark, tmp_path):
     assert_same_rows(_rows(result), expected)
     closed = calls.closed_hours(spark, target)
     assert closed.count() == closed.select("window_start", "outcome").distinct().count()
-    assert 0 < closed.count() <= len(expected)
+    assert _closed_in_time(closed) == _due_hours()
     assert closed.select("batch").distinct().count() > 1
 
 
