@@ -27,7 +27,7 @@ from salesfloor.llm.common import pieces, written
 from salesfloor.operators.components import star_components
 
 #: Fingerprints that the index is laid out on; all of them are indexed.
-SAMPLE = 4096
+SAMPLE = 2048
 #: A probe row costs about as much as this many compared pairs.
 PROBE_COST = 8
 
@@ -81,6 +81,17 @@ def _parts(correlation: np.ndarray, count: int) -> list[list[int]]:
     return out
 
 
+def _shares(bits: np.ndarray, distance: int) -> np.ndarray:
+    """The share of pairs of rows that differ in at most 0, 1, ... bits."""
+    found = np.zeros(bits.shape[1] + 1, np.int64)
+    for at in range(0, len(bits), 256):
+        some = bits[at : at + 256]
+        apart = some.sum(1)[:, None] + bits.sum(1) - 2 * (some @ bits.T)
+        found += np.bincount(apart.astype(np.int64).ravel(), minlength=len(found))
+    found[0] -= len(bits)
+    return np.cumsum(found)[: distance + 1] / max(len(bits) * (len(bits) - 1), 1)
+
+
 def plan_index(sample: np.ndarray, total: int, distance: int) -> list[tuple[int, list[int]]]:
     """Choose parts and thresholds for ``total`` fingerprints.
 
@@ -88,7 +99,7 @@ def plan_index(sample: np.ndarray, total: int, distance: int) -> list[tuple[int,
     pigeonhole, thresholds must add up to ``distance`` less the number of parts
     plus one; a part with threshold -1 is not used.
     """
-    bits = np.unpackbits(sample.astype(">u8").view(np.uint8)).reshape(-1, 64)[:, ::-1].astype(np.float64)
+    bits = np.unpackbits(sample.astype(">u8").view(np.uint8)).reshape(-1, 64)[:, ::-1].astype(np.float32)
     centred = bits - bits.mean(0) if len(bits) else np.zeros((1, 64))
     spread = np.sqrt((centred**2).sum(0)) + 1e-9
     correlation = np.abs(centred.T @ centred) / np.outer(spread, spread)
@@ -97,13 +108,11 @@ def plan_index(sample: np.ndarray, total: int, distance: int) -> list[tuple[int,
         parts = _parts(correlation, count)
         costs = []
         for part in parts:
-            own = bits[:, part]
-            apart = own @ (1 - own).T
-            apart = (apart + apart.T)[np.triu_indices(len(own), 1)]
+            near = _shares(bits[:, part], distance)
             row = [0.0]
             for t in range(distance + 1):
                 flips = sum(comb(len(part), k) for k in range(t + 1))
-                share = max((apart <= t).mean() if len(apart) else 0.0, flips / 2.0 ** len(part))
+                share = max(near[t], flips / 2.0 ** len(part))
                 row.append(total * flips * PROBE_COST + total * total * share)
             costs.append(row)
         # Share out the thresholds: cheapest[s] is for a sum of s over the parts so far, each raised by 1.
