@@ -20,6 +20,7 @@ from salesfloor.operators.sessions import segments, sessionize, stitch
 from salesfloor.schemas import CALL_LOG
 from salesfloor.session import checkpoint_root
 from salesfloor.sources import files
+from salesfloor.sources.partitions import read_partitions, replace_partitions
 from salesfloor.sources.tables import stream_source_path
 from salesfloor.streaming.common import (
     latest_version,
@@ -138,6 +139,11 @@ def closed_hours(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CLOSED_HOURS_SCHEMA).parquet(f"{target.rstrip('/')}/closed")
 
 
+def _day_folders(rows: DataFrame) -> list[str]:
+    """Names of the partitions that the rows' days fall in."""
+    return [f"day={r['day']}" for r in rows.select("day").distinct().collect()]
+
+
 def sliding_success_rate(
     spark: SparkSession, source: str, calls: DataFrame, target: str, checkpoint: str,
     files_per_batch: int | None = None,
@@ -147,8 +153,8 @@ def sliding_success_rate(
     No record is dropped for lateness, so the aggregation keeps every window.
     Each micro-batch emits only the windows it changed (update mode); they
     replace their rows in ``target``, a table partitioned by the UTC day of the
-    window start, and only the days they fall in are rewritten.  A replayed
-    batch emits the same rows and rewrites the same days.
+    window start, and only the days they fall in are read and replaced, all at
+    once.  A replayed batch starts from the table as it was before.
     """
     checkpoint_root(spark)
     stream = _with_department(read_call_stream(spark, source, files_per_batch).dropDuplicates(["call_id"]), calls)
@@ -162,22 +168,10 @@ def sliding_success_rate(
         # The batch is read several times below; materialise it once, so the
         # stateful part of its plan runs once.
         updated = updated.withColumn("day", day).checkpoint()
-        rows = updated
-        if files.exists(spark, target):
-            days = updated.select("day").distinct()
-            keys = updated.select(F.col("window_start").alias("_ws"), F.col("area").alias("_area"))
-            old = spark.read.schema(SLIDING_SCHEMA).parquet(target).join(days, "day", "left_semi")
-            old = old.join(keys, (old["window_start"] == keys["_ws"]) & old["area"].eqNullSafe(keys["_area"]), "left_anti")
-            rows = old.unionByName(updated)
-        # Pin the rows before overwriting the days they were read from.
-        (
-            rows.checkpoint()
-            .repartition("day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("day")
-            .parquet(target)
-        )
+        keys = updated.select(F.col("window_start").alias("_ws"), F.col("area").alias("_area"))
+        old = read_partitions(spark, target, SLIDING_SCHEMA, _day_folders(updated), before=batch_id)
+        old = old.join(keys, (old["window_start"] == keys["_ws"]) & old["area"].eqNullSafe(keys["_area"]), "left_anti")
+        replace_partitions(spark, old.unionByName(updated), target, "day", batch_id)
 
     run_available(changed.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
     return sliding_table(spark, target)
@@ -185,7 +179,7 @@ def sliding_success_rate(
 
 def sliding_table(spark: SparkSession, target: str) -> DataFrame:
     """The current sliding-window counts with their success percentage."""
-    rows = spark.read.schema(SLIDING_SCHEMA).parquet(target)
+    rows = read_partitions(spark, target, SLIDING_SCHEMA)
     return rows.select(
         "window_start",
         "area",
@@ -247,14 +241,14 @@ def caller_sessions_stream(
     ``dropDuplicates``) is landed under ``<target>/calls/day=<d>/batch=<id>``;
     then only the session segments of the (caller, hour) pieces the batch
     touched are recomputed from the landed calls of those pieces, and only the
-    touched days of ``<target>/segments`` are rewritten.  The work per batch
+    touched days of ``<target>/segments`` are replaced.  The work per batch
     follows the hours it touches, not the history, even for the caller making
     a third of all calls.  Late records land in their own hour and re-cut its
     segments, so they merge or split sessions as their start time dictates.
-    Replaying a batch rewrites the same folders with the same rows.  Sessions
-    are stitched from the segments on read.  Writes are grouped by day (one
-    file per touched day), so bound the batch size with ``files_per_batch``
-    when replaying a long backlog.
+    A replayed batch lands the same calls in the same folders and starts from
+    the segments as they were before it.  Sessions are stitched from the
+    segments on read.  Bound the batch size with ``files_per_batch`` when
+    replaying a long backlog.
     """
     checkpoint_root(spark)
     calls_dir = f"{target.rstrip('/')}/calls"
@@ -270,7 +264,7 @@ def caller_sessions_stream(
             "day", F.floor(F.unix_micros("started_at") / F.lit(_SECONDS_PER_DAY * 1_000_000)).cast("long")
         ).withColumn("batch", F.lit(batch_id).cast("long"))
         (
-            landed.repartition("day")
+            landed.hint("rebalance", "day")
             .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy("day", "batch")
@@ -285,8 +279,9 @@ def caller_sessions_stream(
             .withColumn("day", day_of_bucket)
             .checkpoint()
         )
-        days = touched.select("day").distinct()
-        history = spark.read.schema(LANDED_CALLS_SCHEMA).parquet(calls_dir).join(days, "day", "left_semi")
+        # Literal days let the scan skip the folders of all others.
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        history = spark.read.schema(LANDED_CALLS_SCHEMA).parquet(calls_dir).where(F.col("day").isin(days))
         history = history.join(
             touched,
             (history["caller_id"] == touched["_k"])
@@ -295,23 +290,9 @@ def caller_sessions_stream(
         )
         fresh = segments(history, "caller_id", "started_at", SESSION_GAP_S, _session_sums(), SESSION_BUCKET_S)
         fresh = fresh.withColumn("day", day_of_bucket)
-        if files.exists(spark, segments_dir):
-            kept = (
-                spark.read.schema(SEGMENTS_SCHEMA)
-                .parquet(segments_dir)
-                .join(days, "day", "left_semi")
-                .join(touched.select("_k", "_b"), ["_k", "_b"], "left_anti")
-            )
-            fresh = kept.unionByName(fresh)
-        # Pin the new segments before overwriting the days they were read from.
-        (
-            fresh.checkpoint()
-            .repartition("day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("day")
-            .parquet(segments_dir)
-        )
+        kept = read_partitions(spark, segments_dir, SEGMENTS_SCHEMA, _day_folders(touched), before=batch_id)
+        kept = kept.join(touched.select("_k", "_b"), ["_k", "_b"], "left_anti")
+        replace_partitions(spark, kept.unionByName(fresh), segments_dir, "day", batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
     return session_table(spark, target)
@@ -319,7 +300,7 @@ def caller_sessions_stream(
 
 def session_table(spark: SparkSession, target: str) -> DataFrame:
     """The current sessions, stitched from the segments table of ``caller_sessions_stream``."""
-    segs = spark.read.schema(SEGMENTS_SCHEMA).parquet(f"{target.rstrip('/')}/segments")
+    segs = read_partitions(spark, f"{target.rstrip('/')}/segments", SEGMENTS_SCHEMA)
     return _shape_sessions(stitch(segs, "caller_id", SESSION_GAP_S, ["sales", "talk_s"]))
 
 

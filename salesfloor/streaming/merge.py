@@ -2,14 +2,13 @@
 
 The table is partitioned by a hash bucket of the employee id.  Each
 micro-batch reads only the buckets its changes touch, merges the changes in
-and writes those buckets back with Spark's dynamic partition overwrite, so a
-batch costs the size of the buckets it touches, not of the whole table.
+and replaces those buckets all at once, so a batch costs the size of the
+buckets it touches, not of the whole table, and may stop at any moment.
 
 Rows carry the ``seq`` of the change that produced them and deleted ids keep
 a tombstone, so a change is applied only when it is newer than what the table
-already holds: replaying a batch after a failure, even after some of its
-buckets were already written, leaves the table as one clean run would, and an
-out-of-date change never resurrects a deleted employee.
+already holds: replaying a batch after a failure leaves the table as one clean
+run would, and an out-of-date change never resurrects a deleted employee.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from salesfloor.operators.merge import UPSERT_EMPLOYEE_INFO_SQL, VALUE_COLUMNS, last_changes
 from salesfloor.schemas import EMPLOYEE_UPDATES
 from salesfloor.session import checkpoint_root
-from salesfloor.sources import files
+from salesfloor.sources.partitions import is_published, read_partitions, replace_partitions
 from salesfloor.sources.tables import stream_source_path
 from salesfloor.streaming.common import run_available
 
@@ -54,17 +53,6 @@ def merge_batch(current: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select("id", *VALUE_COLUMNS, "_seq", "_deleted").unionByName(changed)
 
 
-def _write_buckets(rows: DataFrame, table_dir: str) -> None:
-    """Replace the buckets present in ``rows``, one file per bucket."""
-    (
-        rows.repartition("bucket")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
-
-
 def employee_info_merge(
     spark: SparkSession,
     base: DataFrame,
@@ -81,9 +69,8 @@ def employee_info_merge(
     it so that one bucket is a comfortable file (a few hundred MB at most).
     """
     checkpoint_root(spark)
-    if not files.exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS"):
-        initial = _initial(base).withColumn("bucket", _bucket(buckets))
-        initial.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    if not is_published(spark, table_dir, 0):
+        replace_partitions(spark, _initial(base).withColumn("bucket", _bucket(buckets)), table_dir, "bucket", 0)
 
     reader = spark.readStream.schema(EMPLOYEE_UPDATES)
     if files_per_batch:
@@ -91,11 +78,11 @@ def employee_info_merge(
     stream = reader.parquet(stream_source_path(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(_bucket(buckets).alias("bucket")).distinct()
-        current = spark.read.schema(TABLE_SCHEMA).parquet(table_dir).join(touched, "bucket", "left_semi")
+        touched = [f"bucket={r[0]}" for r in batch.select(_bucket(buckets)).distinct().collect()]
+        # Version 0 is the table before any change.
+        current = read_partitions(spark, table_dir, TABLE_SCHEMA, touched, before=batch_id + 1)
         merged = merge_batch(current.drop("bucket"), batch).withColumn("bucket", _bucket(buckets))
-        # Pin the merged rows before overwriting the buckets they were read from.
-        _write_buckets(merged.checkpoint(), table_dir)
+        replace_partitions(spark, merged, table_dir, "bucket", batch_id + 1)
 
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
     return current_table(spark, table_dir)
@@ -103,7 +90,7 @@ def employee_info_merge(
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The personal-data table as it stands, without tombstones."""
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
+    rows = read_partitions(spark, table_dir, TABLE_SCHEMA)
     return rows.where(~F.col("_deleted")).select("id", *VALUE_COLUMNS)
 
 

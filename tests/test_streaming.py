@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesfloor.plans import streams
+from salesfloor.sources import partitions
+from salesfloor.sources.partitions import current_partitions
 from salesfloor.sources.tables import read_table
 from salesfloor.streaming import calls, deals, merge
 from tests.oracle import assert_same_rows, check_against_sql, data_dir, duckdb_rows
@@ -175,17 +177,14 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     os.makedirs(src)
     merge.employee_info_merge(spark, base, str(src), table, ckpt)
 
-    def snapshot():
-        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
-
-    before = snapshot()
+    before = current_partitions(spark, table)
     change = pd.DataFrame(
         {"seq": [1], "id": [5], "op": ["upsert"], "changed_at": [pd.Timestamp(dt.datetime(2026, 1, 1), tz="UTC")],
          "name": ["Five"], "address": ["b"], "sales_amount": [2.0]}
     )
     change.to_parquet(src / "c1.parquet", coerce_timestamps="us")
     result = merge.employee_info_merge(spark, base, str(src), table, ckpt)
-    after = snapshot()
+    after = current_partitions(spark, table)
     changed = [d for d in before if before[d] != after[d]]
     assert len(changed) == 1
     assert result.where("id = 5").collect()[0]["name"] == "Five"
@@ -222,11 +221,63 @@ def test_late_call_rewrites_only_its_day(spark, tmp_path):
     first = sorted(_rows(calls.caller_sessions_stream(spark, str(src), target, ckpt)))
     assert [r[3] for r in first] == [1, 1, 1]
     seg_dir = os.path.join(target, "segments")
-    before = {d: sorted(os.listdir(os.path.join(seg_dir, d))) for d in os.listdir(seg_dir) if d.startswith("day=")}
+    before = current_partitions(spark, seg_dir)
     late = d1 + dt.timedelta(minutes=20)
     calls_frame([(4, 7, late, 2, "sale", d2)]).to_parquet(src / "b.parquet", coerce_timestamps="us")
     os.utime(src / "b.parquet", (1_700_000_100, 1_700_000_100))
     second = sorted(_rows(calls.caller_sessions_stream(spark, str(src), target, ckpt)))
     assert [(r[3], r[4], r[5]) for r in second] == [(3, 2, 17), (1, 1, 1)]
-    after = {d: sorted(os.listdir(os.path.join(seg_dir, d))) for d in os.listdir(seg_dir) if d.startswith("day=")}
+    after = current_partitions(spark, seg_dir)
     assert sum(before[d] != after[d] for d in before) == 1
+
+
+@pytest.mark.parametrize("job", ["sliding", "sessions", "merge"])
+def test_stop_between_write_and_switch(spark, tmp_path, monkeypatch, job):
+    """A batch that stops once its partitions are written, but not yet current, is repeated in full."""
+    target, ckpt, folder = str(tmp_path / "target"), str(tmp_path / "ckpt"), data_dir("odd")
+    table, run, sql = {
+        "sliding": (
+            "call_log",
+            lambda src: calls.sliding_success_rate(
+                spark, src, read_table(spark, folder, "employee_calls"), target, ckpt, files_per_batch=1
+            ),
+            calls.SLIDING_SUCCESS_RATE_SQL,
+        ),
+        "sessions": (
+            "call_log",
+            lambda src: calls.caller_sessions_stream(spark, src, target, ckpt, files_per_batch=1),
+            calls.CALLER_SESSIONS_SQL,
+        ),
+        "merge": (
+            "employee_updates",
+            lambda src: merge.employee_info_merge(
+                spark, read_table(spark, folder, "employee_info"), src, target, ckpt, files_per_batch=1
+            ),
+            merge.EMPLOYEE_INFO_MERGE_SQL,
+        ),
+    }[job]
+    names, live = _stage(tmp_path, table, parts=2)
+    for n in names:
+        os.link(n, os.path.join(live, os.path.basename(n)))
+    publish = partitions.write_version
+
+    def stop(df, table_dir, version):
+        if version == 1:
+            raise RuntimeError("stopped before the switch")
+        return publish(df, table_dir, version)
+
+    monkeypatch.setattr(partitions, "write_version", stop)
+    with pytest.raises(Exception, match="stopped before the switch"):
+        run(live)
+    monkeypatch.setattr(partitions, "write_version", publish)
+    _, expected = duckdb_rows(folder, sql)
+    assert_same_rows(_rows(run(live)), expected)
+
+
+def test_only_named_partitions_are_read(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(40).selectExpr("id", "id % 4 AS bucket")
+    partitions.replace_partitions(spark, rows, table, "bucket", 0)
+    some = partitions.read_partitions(spark, table, "id long, bucket long", ["bucket=2", "bucket=9"])
+    assert {r["id"] % 4 for r in some.collect()} == {2}
+    assert all("/bucket=2/" in f for f in some.inputFiles())
