@@ -133,6 +133,26 @@ def plan_index(sample: np.ndarray, total: int, distance: int) -> list[tuple[int,
     ]
 
 
+def pairs_between_groups(held: DataFrame, probes: DataFrame) -> DataFrame:
+    """Pairs of a row of ``held`` and one of ``probes`` in the same bucket but not the same group.
+
+    ``held`` has the bucket in ``at`` and the group in ``u``, ``probes`` in
+    ``at`` and ``v``.  Rows of a bucket's largest group never meet each other.
+    Rows of another group do, before they are dropped, but each of them would
+    have met at least as many rows of the largest group: the work stays within
+    twice the number of pairs returned, however large a group of copies is.
+    """
+    sizes = held.groupBy("at", "u").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("at").agg(F.max_by("u", F.struct("n", "u")).alias("top"), F.count("*").alias("groups"))
+    largest = written(largest, "simhash-buckets")
+    is_top = F.col("u") == F.col("top")
+    meets = F.when(is_top, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    left = held.join(largest, "at").withColumn("in_top", F.explode(meets)).drop("top", "groups")
+    right = probes.join(largest, "at").withColumn("in_top", F.col("v") == F.col("top"))
+    right = right.where(~F.col("in_top") | (F.col("groups") > 1)).drop("top", "groups")
+    return left.join(right, ["at", "in_top"]).where(F.col("u") != F.col("v")).drop("in_top")
+
+
 def link(nodes: DataFrame, distance: int = 4) -> DataFrame:
     """Group the distinct fingerprints in column ``node``: node, component_id."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).toPandas()["node"].to_numpy(np.int64)
@@ -156,9 +176,9 @@ def link(nodes: DataFrame, distance: int = 4) -> DataFrame:
     edges = written(stars.select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct(), "simhash-stars")
     groups = written(star_components(nodes, edges).select("node", "component_id"), "simhash-groups")
 
-    left = groups.select(F.col("node").alias("a"), F.col("component_id").alias("u"), keys(False).alias("at"))
-    right = groups.select(F.col("node").alias("b"), F.col("component_id").alias("v"), keys(True).alias("at"))
-    apart = left.join(right, "at").where((F.col("u") != F.col("v")) & close("a", "b"))
+    held = groups.select(F.col("node").alias("a"), F.col("component_id").alias("u"), keys(False).alias("at"))
+    probes = groups.select(F.col("node").alias("b"), F.col("component_id").alias("v"), keys(True).alias("at"))
+    apart = pairs_between_groups(held, probes).where(close("a", "b"))
     bridges = written(apart.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "simhash-links")
     tops = bridges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     merged = star_components(tops, bridges).select(F.col("node").alias("component_id"), F.col("component_id").alias("top"))

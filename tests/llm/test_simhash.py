@@ -46,6 +46,16 @@ def test_links_of_scattered_bits_are_found(spark):
     assert groups([found[p] for p in prints]) == groups(root)
 
 
+def test_pairs_between_groups_are_complete_and_come_once(spark):
+    sizes = {1: 300, 2: 5, 3: 1}
+    rows = [(0, group, group * 1000 + i) for group, n in sizes.items() for i in range(n)] + [(9, 1, 1000)]
+    held = spark.createDataFrame(rows, "at int, u int, a int")
+    found = simhash.pairs_between_groups(held, held.select("at", held["u"].alias("v"), held["a"].alias("b")))
+    pairs = [(r["a"], r["b"]) for r in found.collect()]
+    wanted = {(a, b) for k, u, a in rows for j, v, b in rows if k == j and u != v}
+    assert len(pairs) == len(wanted) and set(pairs) == wanted
+
+
 def _groups(labels):
     out = {}
     for i, label in enumerate(labels):
