@@ -2,18 +2,9 @@
 
 A group may hold a third of all rows, so sorting it in one task (or keeping
 all its values in one aggregation buffer, as ``percentile`` does) does not
-scale.  Instead each quantile is bracketed first:
-
-1. one aggregation pass computes per group the count and approximate values
-   just below and just above each wanted rank (``percentile_approx``, whose
-   rank error is bounded by ``n / accuracy``);
-2. a second pass counts, per group and quantile, the rows below the bracket
-   and inside it;
-3. only rows inside a bracket are ranked, by a window over (group, quantile).
-   A bracket holds about ``4 n / accuracy`` rows.
-
-Where a bracket turns out not to enclose the wanted ranks, that group and
-quantile falls back to ranking all of its rows, so the result is always exact.
+scale.  Instead equal values are counted first, and the counts are dealt into
+ranges of (group, value).  Running totals within each range, plus the rows of
+the group in earlier ranges, give the ranks that every value covers.
 """
 
 from __future__ import annotations
@@ -23,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesfloor.session import written
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -31,7 +24,6 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     count_col: str = "n",
-    accuracy: int = 10000,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value_col`` per group.
 
@@ -39,107 +31,32 @@ def exact_quantiles(
     ``p * (n - 1)``, interpolated between its neighbours when that position is
     fractional.  NULL values are skipped; groups without values have no row.
     """
-    g = list(group_cols)
-    if not g:
-        df = df.withColumn("_all", F.lit(0))
-        g = ["_all"]
-    k = len(probs)
-    eps = 2.0 / accuracy
-    vals = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("double").alias("_v"))
-
-    lows = [max(p - eps, 0.0) for p in probs]
-    highs = [min(p + eps, 1.0) for p in probs]
-    stats = vals.groupBy(*g).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_approx"),
-    )
-    bounds = []
-    for i in range(k):
-        lo = F.col("_min") if lows[i] == 0.0 else F.col("_approx")[i]
-        hi = F.col("_max") if highs[i] == 1.0 else F.col("_approx")[k + i]
-        pos = F.lit(float(probs[i])) * (F.col("_n") - F.lit(1))
-        bounds.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                lo.alias("lo"),
-                hi.alias("hi"),
-                F.floor(pos).alias("k0"),
-                F.ceil(pos).alias("k1"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
-        )
-    stats = stats.select(*[F.col(c).alias(f"_g_{c}") for c in g], "_n", F.array(*bounds).alias("_b"))
-
-    def with_stats(frame: DataFrame) -> DataFrame:
-        cond = None
-        for c in g:
-            e = frame[c].eqNullSafe(stats[f"_g_{c}"])
-            cond = e if cond is None else cond & e
-        return frame.join(stats, cond, "inner")
-
-    # Pass 2: rows below and inside each bracket.
-    joined = with_stats(vals)
-    counts = joined.groupBy(*g).agg(
-        *[F.count_if(F.col("_v") < F.col("_b")[i]["lo"]).alias(f"_below_{i}") for i in range(k)],
-        *[
-            F.count_if((F.col("_v") >= F.col("_b")[i]["lo"]) & (F.col("_v") <= F.col("_b")[i]["hi"])).alias(
-                f"_inside_{i}"
-            )
-            for i in range(k)
-        ],
-    )
-    checks = counts.select(
-        *[F.col(c).alias(f"_c_{c}") for c in g],
-        F.array(
-            *[
-                F.struct(
-                    F.col(f"_below_{i}").alias("below"),
-                    F.col(f"_inside_{i}").alias("inside"),
-                )
-                for i in range(k)
-            ]
-        ).alias("_cnt"),
-    )
-    cond = None
-    for c in g:
-        e = joined[c].eqNullSafe(checks[f"_c_{c}"])
-        cond = e if cond is None else cond & e
-    full = joined.join(checks, cond, "inner")
-
-    # Per quantile: is the bracket good, and which rows are candidates.
-    per_q = []
-    for i in range(k):
-        b = F.col("_b")[i]
-        c = F.col("_cnt")[i]
-        valid = (c["below"] <= b["k0"]) & (c["below"] + c["inside"] - F.lit(1) >= b["k1"])
-        inside = (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"])
-        per_q.append(
-            F.when(
-                ~valid | inside,
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.when(valid, c["below"]).otherwise(F.lit(0)).alias("base"),
-                    b["k0"].alias("k0"),
-                    b["k1"].alias("k1"),
-                    b["frac"].alias("frac"),
-                ),
-            )
-        )
-    cands = full.select(*g, "_n", "_v", F.explode(F.filter(F.array(*per_q), lambda x: x.isNotNull())).alias("_q"))
-    cands = cands.select(*g, "_n", "_v", "_q.*")
-    w = Window.partitionBy(*g, "i").orderBy("_v")
-    ranked = cands.withColumn("_pos", F.col("base") + F.row_number().over(w) - F.lit(1))
-    picked = ranked.where((F.col("_pos") == F.col("k0")) | (F.col("_pos") == F.col("k1")))
-    per_quantile = picked.groupBy(*g, "i").agg(
-        F.first("_n").alias("_n"),
-        F.max(F.when(F.col("_pos") == F.col("k0"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_pos") == F.col("k1"), F.col("_v"))).alias("_z"),
-        F.first("frac").alias("_frac"),
-    ).withColumn("_q", F.col("_a") + (F.col("_z") - F.col("_a")) * F.col("_frac"))
-    out = per_quantile.groupBy(*g).agg(
-        F.first("_n").alias(count_col),
-        *[F.max(F.when(F.col("i") == F.lit(i), F.col("_q"))).alias(names[i]) for i in range(k)],
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("_all"))
+    values = df.where(F.col(value_col).isNotNull())
+    counts = values.groupBy(group.alias("_g"), F.col(value_col).cast("double").alias("_v")).agg(F.count("*").alias("_c"))
+    # Written, so that a value keeps its range in both uses below.
+    ranges = written(counts.repartitionByRange("_g", "_v").withColumn("_range", F.spark_partition_id()), "value-counts")
+
+    in_group = Window.partitionBy("_g")
+    totals = ranges.groupBy("_g", "_range").agg(F.sum("_c").alias("_rows"))
+    totals = totals.select(
+        "_g",
+        "_range",
+        F.sum("_rows").over(in_group).alias("_n"),
+        (F.sum("_rows").over(in_group.orderBy("_range")) - F.col("_rows")).alias("_before"),
     )
-    return out.drop("_all") if "_all" in g else out
+    running = F.sum("_c").over(Window.partitionBy("_g", "_range").orderBy("_v"))
+    ranked = ranges.withColumn("_upto", running).join(totals, ["_g", "_range"])
+    end = F.col("_before") + F.col("_upto")
+
+    def value_at(position):
+        return F.max(F.when((position >= end - F.col("_c")) & (position < end), F.col("_v")))
+
+    quantiles = []
+    for p, name in zip(probs, names):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        share = F.max(position - F.floor(position))
+        quantiles.append((low + (high - low) * share).alias(name))
+    out = ranked.groupBy("_g").agg(F.max("_n").alias(count_col), *quantiles)
+    return out.select(*[F.col("_g")[c].alias(c) for c in group_cols], count_col, *names)

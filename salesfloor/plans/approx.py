@@ -10,7 +10,7 @@ lets daily summaries be rolled up without rereading the sales.  Quantiles use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import with_caller_department
@@ -48,13 +48,24 @@ def approx_distinct_recipients_per_caller(deals: DataFrame) -> DataFrame:
 
 
 def approx_median_call_duration_per_department(log: DataFrame, calls: DataFrame) -> DataFrame:
-    """Approximate median talk time of connected calls per caller department."""
+    """Median talk time of connected calls per caller department (the lower one of two).
+
+    Calls are counted per caller and duration before they meet the employees,
+    so a hot caller brings one row per distinct duration to the join.  Durations
+    are whole seconds, so a department has few distinct ones to rank.
+    """
     connected = calls_once(log, "caller_id", "duration_s").where(F.col("duration_s") > 0)
-    enriched = with_caller_department(connected, calls)
-    return enriched.groupBy("area").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.percentile_approx("duration_s", 0.5, QUANTILE_ACCURACY).cast("int").alias("median_s"),
+    per_caller = connected.groupBy("caller_id", "duration_s").agg(F.count("*").alias("n"))
+    lengths = with_caller_department(per_caller, calls).groupBy("area", "duration_s").agg(F.sum("n").alias("n"))
+    in_area = Window.partitionBy("area")
+    ranked = lengths.select(
+        "area",
+        "duration_s",
+        F.sum("n").over(in_area).alias("calls"),
+        F.sum("n").over(in_area.orderBy("duration_s")).alias("upto"),
     )
+    upper_half = ranked.where(2 * F.col("upto") >= F.col("calls"))
+    return upper_half.groupBy("area", "calls").agg(F.min("duration_s").cast("int").alias("median_s"))
 
 
 def approx_sales_amount_quartiles_per_department(view: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from salesfloor.functions.calendar import month_start
 from salesfloor.operators.dedup import once_per_key
 from salesfloor.operators.employees import with_caller_department
 from salesfloor.operators.ranking import best_per_group, top_n_per_group
+from salesfloor.session import written
 
 
 def sales_once(deals: DataFrame, *cols: str) -> DataFrame:
@@ -29,10 +30,11 @@ def deals_with_department(deals: DataFrame, view: DataFrame) -> DataFrame:
 
     A sale appears once per employee-view row of its caller, and once with
     NULL area and name for a missing or unknown caller.  Replayed rows are
-    kept.  With a large view Spark shuffles both sides on the caller id, and
-    AQE splits the partition of a hot caller across several tasks.
+    kept.  The employees are written first: with a large view Spark shuffles
+    both sides on the caller id, and then splits a hot caller's sales across
+    several tasks.
     """
-    people = view.select(F.col("id").alias("_emp_id"), "area", "name")
+    people = written(view.select(F.col("id").alias("_emp_id"), "area", "name"), "callers")
     out = deals.join(people, deals["caller_id"] == people["_emp_id"], "left")
     return out.select(*deals.columns, "area", "name")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "salesfloor", master: str | None = None, **conf: str) -> SparkSession:
@@ -74,3 +74,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read back.
+
+    It cuts the lineage: a lost executor does not bring earlier stages back,
+    and several uses of the result do not compute it again.  Spark can also
+    split a hot key in a join with the result, which it cannot do when that
+    side of the join is itself a join or an aggregate.
+    """
+    spark = df.sparkSession
+    folder = work_dir(spark, label)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -42,7 +42,6 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "multiLine": "true",
     "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -52,18 +51,23 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema: no type-inference pass."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read headered CSV with a declared schema: no type-inference pass.
+
+    With ``line_breaks``, quoted fields may hold line breaks, and each file is
+    read by one task.  Turn it off for large files without such fields: these
+    are then read in parallel.
+    """
+    return spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks).schema(schema).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read headered CSV of unknown layout: names from the header, types inferred.
 
     Inference costs an extra pass over the data; use ``read_csv`` whenever
-    the layout is known.
+    the layout is known.  ``line_breaks`` is as there.
     """
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**READ_OPTIONS).options(multiLine=line_breaks, inferSchema=True).csv(path)
 
 
 def write_csv_folder(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

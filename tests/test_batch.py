@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import employee_view
 from salesfloor.plans import batch, jobs, reports
@@ -151,3 +152,18 @@ def test_csv_reader_handles_export_quirks(spark, tmp_path):
     assert sorted(map(tuple, inferred.collect())) == [(1, "IT", 50, 10), (2, "HR", None, 3)]
     typed = read_csv(spark, str(calls), EMPLOYEE_CALLS)
     assert sorted(map(tuple, typed.collect())) == [(1, "IT", 50, 10), (2, "HR", None, 3)]
+
+
+def test_csv_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    numbers = spark.range(50_000).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+    path = write_single_csv(numbers, str(tmp_path), "numbers.csv")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "500000")
+    try:
+        split = read_csv(spark, path, numbers.schema, line_breaks=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert read_csv(spark, path, numbers.schema).rdd.getNumPartitions() == 1
+        assert split.exceptAll(numbers).count() == 0 and split.count() == 50_000
+    finally:
+        spark.conf.set(size, before)

@@ -173,7 +173,7 @@ def test_exact_quantiles_against_brute_force(spark):
     rows = [("a" if i % 3 else None, float(rng.randint(0, 50))) for i in range(5000)]
     rows += [("b", 1.0), ("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r[0]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["q1", "q5", "q9"], accuracy=100).collect()}
+    got = {r[0]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9], ["q1", "q5", "q9"]).collect()}
     for key in ("a", None, "b"):
         vals = sorted(v for g, v in rows if g == key and v is not None)
         for p, name in [(0.1, "q1"), (0.5, "q5"), (0.9, "q9")]:

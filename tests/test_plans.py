@@ -2,7 +2,9 @@
 
 import re
 
-from salesfloor.plans import jobs
+from pyspark.sql import functions as F
+
+from salesfloor.plans import deals, jobs
 
 
 def _plan(df) -> str:
@@ -32,3 +34,28 @@ def test_facts_are_aggregated_before_the_department_join(spark, sf001):
     plan = _plan(jobs.units_per_department_country(spark, sf001))
     join_at = plan.index("Join")
     assert "partial_sum" in plan[join_at:] or "partial_count" in plan[join_at:]
+
+
+def test_a_hot_callers_sales_are_split_in_the_join(spark):
+    sales = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 200).alias("caller_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("company"),
+    )
+    calls = spark.range(200).withColumn("area", F.lit("IT"))
+    people = calls.join(spark.range(200).withColumn("name", F.lit("A")), "id")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200000",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = deals.deals_with_department(sales, people)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -1,5 +1,7 @@
 """Validation and merge jobs agree with their reference SQL, and keep their laws."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,16 @@ def test_validation_of_in_memory_rows(spark):
         ],
         key=str,
     )
+
+
+def test_upsert_ignores_changes_after_a_moment(spark):
+    # Made-up changes: the second one comes a day later.
+    base = spark.createDataFrame([(1, "A", "x", 1.0)], "id long, name string, address string, sales_amount double")
+    rows = [(1, 1, "upsert", "2026-01-01", "B"), (2, 1, "delete", "2026-01-02", None)]
+    changes = spark.createDataFrame(rows, "seq long, id long, op string, day string, name string").select(
+        "seq", "id", "op", F.to_timestamp("day").alias("changed_at"), "name",
+        F.lit("y").alias("address"), F.lit(2.0).alias("sales_amount"),
+    )
+    until = dt.datetime(2026, 1, 1, 12)
+    assert [r["name"] for r in merge.upsert_table(base, changes, as_of=until).collect()] == ["B"]
+    assert merge.upsert_table(base, changes).count() == 0
