@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfloor.llm import bpe, decontaminate, quality, secrets, simhash
-from salesfloor.llm.common import read_texts, unused_name, written
-from salesfloor.session import work_dir
+from salesfloor.llm.common import read_texts, unused_name
+from salesfloor.session import work_dir, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesfloor.session import work_dir
 from salesfloor.sources.tables import table_path
 
 #: Bytes of text that a task works on at once, so that one Arrow batch of long
@@ -53,18 +52,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back.
-
-    It cuts the lineage: a lost executor does not bring earlier stages back,
-    and several uses of the result do not compute it again.
-    """
-    spark = df.sparkSession
-    folder = work_dir(spark, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def pieces(texts: Sequence[str | None], limit: int = PIECE_BYTES) -> Iterator[list[str]]:
     """Runs of texts of about ``limit`` characters, nulls as empty texts."""
     held, size = [], 0
