@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesfloor.operators import merge
@@ -117,9 +118,18 @@ def mailing_list_all_departments(spark: SparkSession, tables_dir: str) -> DataFr
 
     Returns the published list read back from its folders.
     """
-    out = work_dir(spark, "mailing_list")
-    write_csv_folder(reports.mailing_list(_view(spark, tables_dir)), out, partition_by=["area"])
-    return read_csv(spark, out, MAILING_LIST_SCHEMA).select("area", "name", "address", "zipcode")
+    return publish_mailing_list(reports.mailing_list(_view(spark, tables_dir)), work_dir(spark, "mailing_list"))
+
+
+def publish_mailing_list(people: DataFrame, out: str) -> DataFrame:
+    """Write a mailing list as one CSV folder per department and read it back.
+
+    Folders are called ``department=in-<area>``, and ``department=none`` for
+    people without one, so an empty area keeps a folder of its own.
+    """
+    department = F.coalesce(F.concat(F.lit("in-"), "area"), F.lit("none")).alias("department")
+    write_csv_folder(people.select(*MAILING_LIST_SCHEMA.names, department), out, partition_by=["department"])
+    return read_csv(people.sparkSession, out, MAILING_LIST_SCHEMA).select("area", "name", "address", "zipcode")
 
 
 def employee_view(spark: SparkSession, tables_dir: str) -> DataFrame:

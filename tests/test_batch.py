@@ -167,3 +167,12 @@ def test_csv_without_line_breaks_is_read_in_parallel(spark, tmp_path):
         assert split.exceptAll(numbers).count() == 0 and split.count() == 50_000
     finally:
         spark.conf.set(size, before)
+
+
+def test_mailing_list_keeps_empty_and_missing_areas_apart(spark, tmp_path):
+    # Made-up people.
+    rows = [(None, "A", "x", None), ("", "B", "y", "1234 AB"), ("R&D / IT", "C", None, None), ("none", "", "z", None)]
+    people = spark.createDataFrame(rows, "area string, name string, address string, zipcode string")
+    back = jobs.publish_mailing_list(people, str(tmp_path / "list"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert len([n for n in os.listdir(tmp_path / "list") if n.startswith("department=")]) == 4
