@@ -22,7 +22,7 @@ LABELLED = 2_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea)(?=[\s/>])(?:(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -34,40 +34,107 @@ BLOCKS = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER_TEXT = frozenset("nav footer header aside form button select menu dialog iframe object".split())
-#: Words in a class or id that tell menus, adverts, notices and comments.
+NEVER_TEXT = frozenset("nav footer header aside form button select menu dialog iframe object svg template noscript".split())
+#: Elements that hold the main text.  What holds one of them is never left out.
+MAIN = frozenset(("article", "main"))
+#: Class names, ids and roles of menus, adverts, notices and comments.
 ASIDE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer"
-    r"|menu|nav|navbar|navigation|newsletter|notice|promo|related|share|sharing|sidebar|social|sponsored|subscribe)(?![a-z])",
+    r"(?:(?:site|page|main|top)[-_])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar"
+    r"|navigation|newsletter|notice|promo|related|share|sharing|sidebar|social|sponsored|subscribe)"
+    r"(?:[-_](?:banner|bar|box|buttons?|consent|links?|list|menu|notice|posts?|section|widget))?",
     re.I,
 )
+ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
+
+CELLS = frozenset("td th caption table button object".split())
+ROWS = frozenset("tr tbody thead tfoot td th caption table".split())
+#: Which open elements a start tag ends, and the elements that this does not reach beyond.
+ENDS = (
+    {"li": (frozenset(["li"]), BLOCKS - {"li", "address", "div", "p"})}
+    | dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), BLOCKS - {"dt", "dd", "address", "div", "p"}))
+    | dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(["tr", "table"])))
+    | {"tr": (frozenset(["tr"]), frozenset(["table"]))}
+    | dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot"]), frozenset(["table"])))
+)
+#: Elements whose end tag may be missing.
+OPEN_END = frozenset(["p", *ENDS])
+PARAGRAPH = frozenset(["p"])
+#: Elements deeper than this are not followed, as in browsers.
+DEPTH = 512
+
 WORD = "#word"
 
 
-def tokens(page: str, skip: bool = True) -> Iterator[tuple[str, str]]:
+def _unwanted(name: str, attributes: str) -> bool:
+    if name in NEVER_TEXT:
+        return True
+    for key, value in ATTRIBUTE.findall(attributes):
+        if key.lower() in ("class", "id", "role") and any(map(ASIDE.fullmatch, value.strip("\"'").split())):
+            return True
+    return False
+
+
+def tokens(page: str, skip: bool = True) -> list[tuple[str, str]]:
     """(tag name, "") and ("", text) in page order; end tags start with ``/``.
 
-    With ``skip``, elements that are never part of an article are left out,
-    with all they hold.  A header inside an article is kept.
+    With ``skip``, elements that are never part of an article are left out, with
+    all they hold; ``-`` and their name stand in their place.  A header inside an
+    article is kept, and so is all that holds an article, a form around a page's
+    main heading, and an element that lacks the end tag it needs.
     """
-    hidden, depth, articles = "", 0, 0
+    found: list[tuple[str, str]] = []
+    opened: list[tuple[str, int, bool]] = []
+    hidden: dict[int, int] = {}
+    article = heading = -1
+
+    def nearest(names: frozenset[str], limits: frozenset[str]) -> int:
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i][0] in names:
+                return i
+            if opened[i][0] in limits:
+                break
+        return len(opened)
+
+    def end(at: int, tagged: bool = False) -> None:
+        """End the open elements from ``at`` on, here or with the end tag just seen."""
+        for name, start, unwanted in opened[at:]:
+            holds = article > start or name == "form" and heading > start
+            if skip and unwanted and not holds and (tagged or name in OPEN_END):
+                hidden[start] = len(found)
+        del opened[at:]
+
     for m in TOKEN.finditer(page):
         name = (m["name"] or "").lower()
         if not name:
-            if m["text"] and not depth:
-                yield "", m["text"]
-            continue
-        close = bool(m["close"])
-        if depth:
-            depth += (name == hidden) * (-1 if close else 1)
+            if m["text"]:
+                found.append(("", m["text"]))
             continue
-        articles += (name == "article") * (-1 if close else 1)
-        unwanted = name in NEVER_TEXT and not (name == "header" and articles > 0) or ASIDE.search(m["rest"])
-        if skip and unwanted and not close and name not in VOID and name not in ("html", "body", "article", "main"):
-            hidden, depth = name, 1
-            yield "/" + name, ""
+        if m["close"]:
+            limits = frozenset(["table"]) if name in ROWS else CELLS if name in BLOCKS or name in NEVER_TEXT else BLOCKS
+            at = nearest(frozenset([name]), limits)
+            end(at + 1)
+            found.append(("/" + name, ""))
+            end(at, tagged=True)
             continue
-        yield "/" * close + name, ""
+        if name in BLOCKS:
+            end(nearest(PARAGRAPH, CELLS))
+        if name in ENDS:
+            end(nearest(*ENDS[name]))
+        if name not in VOID and not m["rest"].endswith("/") and len(opened) < DEPTH:
+            kept = name in MAIN or name in ("html", "body") or name == "header" and any(o[0] == "article" for o in opened)
+            opened.append((name, len(found), not kept and _unwanted(name, m["rest"])))
+        if name in MAIN:
+            article = len(found)
+        elif name == "h1":
+            heading = len(found)
+        found.append((name, ""))
+    end(0)
+
+    out, at = [], 0
+    while at < len(found):
+        out.append(("-" + found[at][0], "") if at in hidden else found[at])
+        at = hidden.get(at, at + 1)
+    return out
 
 
 def labelled_counts(page: str) -> list[dict]:
@@ -124,7 +191,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             line.append(text)
         elif tag == "br":
             line.append(" ")
-        elif tag.removeprefix("/") in BLOCKS:
+        elif tag.lstrip("/-") in BLOCKS:
             blocks.append(" ".join(html.unescape("".join(line)).split()))
             line = []
     return "\n\n".join(filter(None, blocks))

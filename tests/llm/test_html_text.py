@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from salesfloor.llm import html_text
@@ -27,3 +28,26 @@ def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     weights = html_text.learn_weights(pages)
     assert pages.select(html_text.extract(F.col("html"), weights)).count() == 0
+
+
+TEXT = "<h1>Title</h1><p>Some words of the article.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="site has-sidebar">{TEXT}</div>',
+        f'<div class="sidebar"><article>{TEXT}</article></div>',
+        f"<form id=all><main>{TEXT}</main></form>",
+        f"<form id=all>{TEXT}</form>",
+        f'<div><p class="notice">Old<div>{TEXT}</div></div>',
+        f'<ul><li class="share">Share<li class="x">{TEXT}</ul>',
+        f'<ul><li class="share">Share</ul>{TEXT}',
+        f'<table><tr><td class="menu">Home<td>{TEXT}</table>',
+        f'<div class="ad">{TEXT}',
+        f'<svg/>{TEXT}<svg class="x" /><svg><path d="M0"/></svg>',
+        f"<title-bar></title-bar>{TEXT}",
+    ],
+)
+def test_only_the_unwanted_element_is_left_out(page):
+    assert html_text.main_text(page, {html_text.WORD: 1.0}) == "Title\n\nSome words of the article."
