@@ -63,6 +63,10 @@ PARAGRAPH = frozenset(["p"])
 DEPTH = 512
 
 WORD = "#word"
+#: Score of a tag that no page to learn from has.
+UNSEEN = -0.25
+#: Tags around an article, which no article holds.
+EDGES = frozenset(side + name for name in ("html", "head", "body", *MAIN) for side in ("", "/"))
 
 
 def _unwanted(name: str, attributes: str) -> bool:
@@ -74,11 +78,11 @@ def _unwanted(name: str, attributes: str) -> bool:
     return False
 
 
-def tokens(page: str, skip: bool = True) -> list[tuple[str, str]]:
+def tokens(page: str) -> list[tuple[str, str]]:
     """(tag name, "") and ("", text) in page order; end tags start with ``/``.
 
-    With ``skip``, elements that are never part of an article are left out, with
-    all they hold; ``-`` and their name stand in their place.  A header inside an
+    Elements that are never part of an article are left out, with all they
+    hold; ``-`` and their name stand in their place.  A header inside an
     article is kept, and so is all that holds an article, a form around a page's
     main heading, and an element that lacks the end tag it needs.
     """
@@ -99,7 +103,7 @@ def tokens(page: str, skip: bool = True) -> list[tuple[str, str]]:
         """End the open elements from ``at`` on, here or with the end tag just seen."""
         for name, start, unwanted in opened[at:]:
             holds = article > start or name == "form" and heading > start
-            if skip and unwanted and not holds and (tagged or name in OPEN_END):
+            if unwanted and not holds and (tagged or name in OPEN_END):
                 hidden[start] = len(found)
         del opened[at:]
 
@@ -141,7 +145,7 @@ def labelled_counts(page: str) -> list[dict]:
     """How often words and each tag occur inside and outside the marked article."""
     found: dict[tuple[str, bool], int] = {}
     inside = 0
-    for tag, text in tokens(page, skip=False):
+    for tag, text in tokens(page):
         if tag in ("/article", "/main"):
             inside = max(inside - 1, 0)
         key, n = (tag, 1) if tag else (WORD, len(text.split()))
@@ -170,17 +174,22 @@ def learn_weights(pages: DataFrame, limit: int = LABELLED) -> dict[str, float]:
         inner, outer = seen.get((token, True), 0), seen.get((token, False), 0)
         return math.log((inner + 0.5) / total[True]) - math.log((outer + 0.5) / total[False])
 
-    weights = {t: min(odds(t), -0.05) for t, _ in seen if t != WORD}
-    return weights | {WORD: max(odds(WORD), 0.25) if seen else 1.0}
+    def lowest(token: str) -> float:
+        """Few sightings outside articles say little about a tag that articles may hold."""
+        return -math.inf if token in EDGES else UNSEEN * math.log(math.e + seen.get((token, False), 0))
+
+    weights = {t: min(max(odds(t), lowest(t)), -0.05) for t, _ in seen if t != WORD}
+    # Where all words outside articles are left out, the odds of a word have no bound.
+    return weights | {WORD: min(max(odds(WORD), 0.25), 1.0) if seen else 1.0}
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best run, each on one line, with an empty line between."""
-    word, other = weights[WORD], -1.0
+    word = weights[WORD]
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     found = list(tokens(page or ""))
     for i, (tag, text) in enumerate(found):
-        total += weights.get(tag, other) if tag else word * len(text.split())
+        total += weights.get(tag, UNSEEN) if tag else word * len(text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

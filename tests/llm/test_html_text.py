@@ -51,3 +51,12 @@ TEXT = "<h1>Title</h1><p>Some words of the article.</p>"
 )
 def test_only_the_unwanted_element_is_left_out(page):
     assert html_text.main_text(page, {html_text.WORD: 1.0}) == "Title\n\nSome words of the article."
+
+
+def test_lists_and_links_stay_though_menus_are_full_of_them(spark):
+    pages = spark.createDataFrame([(i, PAGE.format(i=i)) for i in range(300)], "page_id long, html string")
+    weights = html_text.learn_weights(pages)
+    items = "<ul><li>Salt</li><li><a href='/x'>Black pepper</a></li></ul>"
+    page = f"<nav><ul><li><a>Home</a></li></ul></nav><article><p>Take these.</p>{items}<p>Stir.</p>{items}</article><footer>Us</footer>"
+    expected = "Take these.\n\nSalt\n\nBlack pepper\n\nStir.\n\nSalt\n\nBlack pepper"
+    assert html_text.main_text(page, weights) == expected
