@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesfloor.session import written
 from salesfloor.sources.tables import table_path
 
 #: Bytes of text that a task works on at once, so that one Arrow batch of long
@@ -38,6 +40,33 @@ def unused_name(df: DataFrame, wish: str) -> str:
     return wish
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a last column ``name``: a number for each row, in table order.
+
+    The numbers are the same in every read, however the input is split.  Rows of
+    Parquet files are numbered by file and place; other rows are written first.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    unchanged = plan.deterministic()
+    while unchanged and plan.children().size():
+        # A join or an explode can return a row of a file several times.
+        unchanged = plan.nodeName() in ("Project", "Filter", "SubqueryAlias")
+        plan = plan.children().head()
+    if unchanged:
+        file, place = unused_name(df, "_file"), unused_name(df, "_place")
+        try:
+            placed = df.withColumns({file: F.col("_metadata.file_path"), place: F.col("_metadata.row_index")})
+            files = placed.select(file).distinct()
+        except AnalysisException:
+            pass
+        else:
+            number = F.row_number().over(Window.orderBy(file)).cast("long")
+            files = written(files.withColumn(name, number), "file-numbers")
+            numbered = placed.join(F.broadcast(files), file)
+            return numbered.select(*df.columns, (F.shiftleft(name, 33) + F.col(place)).alias(name))
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row.
 

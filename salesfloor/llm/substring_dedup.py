@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesfloor.llm.common import unused_name
+from salesfloor.llm.common import number_rows, unused_name
 from salesfloor.llm.url_filter import listed
 from salesfloor.session import written
 
@@ -107,11 +107,11 @@ def _settle(doc, start, size, key, kind, rank, count) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(map(pa.array, columns), fields=list(ROW_TYPE)))
 
 
-def _ranks(ids: pa.Array) -> np.ndarray:
+def _ranks(ids: pa.Array, rows: pa.Array) -> np.ndarray:
     """Places of the texts in the order of the corpus; null ids come last."""
     values = ids.fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
     out = np.empty(len(values), np.int64)
-    out[np.argsort(values, kind="stable")] = np.arange(len(values))
+    out[np.lexsort([rows.to_numpy(zero_copy_only=False), values])] = np.arange(len(values))
     return out
 
 
@@ -128,8 +128,8 @@ def _raw(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
-def _block_rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for ids, texts in batches:
+def _block_rows(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for rows, ids, texts in batches:
         found = []
         for first, some in _raw(texts):
             ends = np.cumsum([len(t) for t in some])
@@ -137,11 +137,11 @@ def _block_rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
             doc = np.searchsorted(ends, start, "right")
             found.append((doc + first, start - np.concatenate([[0], ends])[doc], size, key, kind))
         columns = [np.concatenate(c) for c in zip(*found)]
-        yield _settle(*columns, _ranks(ids), len(texts)) if columns else pa.array([], pa.list_(ROW_TYPE))
+        yield _settle(*columns, _ranks(ids, rows), len(texts)) if columns else pa.array([], pa.list_(ROW_TYPE))
 
 
-def _window_rows(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for ids, texts, opened in batches:
+def _window_rows(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for rows, ids, texts, opened in batches:
         found = [(np.array([], np.int64), np.array([], np.int64), np.array([], np.uint64))]
         for i, (text, spans) in enumerate(zip(texts, opened)):
             _, whole = identifiers(np.frombuffer(text.as_py().encode(), np.uint8))
@@ -149,7 +149,7 @@ def _window_rows(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iter
             at = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
             found.append((np.full(len(at), i), at, whole[at]))
         doc, start, key = (np.concatenate(c) for c in zip(*found))
-        yield _settle(doc, start, np.ones_like(start), key, np.zeros_like(key), _ranks(ids), len(texts))
+        yield _settle(doc, start, np.ones_like(start), key, np.zeros_like(key), _ranks(ids, rows), len(texts))
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -177,11 +177,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and n_spans.  A null text has no bytes.
     """
     row, cut = unused_name(docs, "_row"), unused_name(docs, "_cut")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = number_rows(docs, row)
     texts = numbered.select(F.col(row).alias("row"), "doc_id", "text")
     place = [F.col("doc_id").asc_nulls_last(), "row", "start"]
 
-    found = texts.select("row", "doc_id", F.explode(F.arrow_udf(_block_rows, ROWS)("doc_id", "text")).alias("b")).select("row", "doc_id", "b.*")
+    found = texts.select("row", "doc_id", F.explode(F.arrow_udf(_block_rows, ROWS)("row", "doc_id", "text")).alias("b")).select("row", "doc_id", "b.*")
     bucket = Window.partitionBy("key")
     nth = F.row_number().over(Window.partitionBy("key", "kind").orderBy(*place))
     refined = found.withColumn("mixed", F.min("kind").over(bucket) != F.max("kind").over(bucket)).withColumn("nth", nth)
@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     opened = known.where("not late").groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     asked = listed(texts.withColumn("key", F.col("row").cast("string")), opened.select(F.col("row").cast("string").alias("key")), "key")
     asked = asked.where(F.col(asked.columns[-1])).select("row", "doc_id", "text").join(opened, "row")
-    windows = asked.select("row", "doc_id", F.explode(F.arrow_udf(_window_rows, ROWS)("doc_id", "text", "spans")).alias("b")).select("row", "doc_id", "b.*")
+    windows = asked.select("row", "doc_id", F.explode(F.arrow_udf(_window_rows, ROWS)("row", "doc_id", "text", "spans")).alias("b")).select("row", "doc_id", "b.*")
     nth = F.row_number().over(Window.partitionBy("key").orderBy(*place))
     repeated = windows.withColumn("nth", nth).where("size < 0 or nth > 1").select("row", "start", F.abs("size").alias("size"))
     repeated = written(known.where("late").select("row", "start", "size").unionByName(repeated), "passage-repeats")

@@ -1,5 +1,6 @@
 import random
 import string
+from contextlib import contextmanager
 
 import pytest
 
@@ -49,3 +50,20 @@ def docs(spark, texts):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], "doc_id long, text string")
+
+
+@contextmanager
+def resplit(spark, monkeypatch, module):
+    """Once ``module`` has written its first table, files are read in other splits."""
+    setting, write = "spark.sql.files.maxPartitionBytes", module.written
+
+    def written(df, label):
+        out = write(df, label)
+        spark.conf.set(setting, "100k")
+        return out
+
+    monkeypatch.setattr(module, "written", written)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -1,4 +1,5 @@
 from salesfloor.llm import substring_dedup
+from tests.llm.conftest import resplit
 
 
 def brute_force(rows, length=100):
@@ -28,3 +29,13 @@ def test_cuts_equal_a_brute_force_search(spark, texts, monkeypatch):
 
 def test_empty_table(no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
+
+
+def test_cuts_when_the_input_is_split_anew_between_steps(spark, texts, tmp_path, monkeypatch):
+    rows = [(i, t[:9000] if t else t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartition(9).write.parquet(str(tmp_path / "docs"))
+    with resplit(spark, monkeypatch, substring_dedup):
+        left = substring_dedup.remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+        got = {r["doc_id"]: (bytes(r[-1]["kept"]), *r[-1][1:]) for r in left.collect()}
+    assert got == brute_force(rows)
