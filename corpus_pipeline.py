@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfloor.llm import bpe, decontaminate, quality, secrets, simhash
-from salesfloor.llm.common import read_texts, unused_name
+from salesfloor.llm.common import number_rows, read_texts, unused_name
 from salesfloor.session import work_dir, written
 
 
@@ -27,7 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Of rows that share this id, the first stays.
     """
     row = unused_name(docs, "_row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = number_rows(docs, row)
     groups = simhash.near_duplicates(numbered.select("doc_id", "text", row))
     # The smallest id leads a group; a group of null ids is led by its first row.
     place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row))
