@@ -35,11 +35,18 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 1),
+    # Up to the END line; without one, what can be part of a key.  Line breaks may be escaped.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+        r"|(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|\s++|\\++[nrt/]?+|[A-Za-z0-9+/=]++)*+)",
+        0,
+        1,
+    ),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0, 1),
 )
 #: Change this whenever a rule changes, so that all texts are scanned again.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
