@@ -10,11 +10,14 @@ from salesfloor.llm import (
     decontaminate,
     html_text,
     lattice_lm,
+    manifest,
     quality,
+    resampling,
     secrets,
     simhash,
     substring_dedup,
     token_counts,
+    token_files,
 )
 from salesfloor.llm.common import read_texts
 from salesfloor.session import work_dir
@@ -127,3 +130,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         c["n_spans"].alias("n_spans"),
         _digest(c["kept"]).alias("kept_sha256"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a quarter of the documents, in favour of those that resemble the benchmark."""
+    docs = read_texts(spark, folder, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, read_texts(spark, folder, "benchmark"))
+    m = F.col(drawn.columns[-1])
+    return drawn.select("doc_id", *[m[c].alias(c) for c in ("n_features", "weight", "score", "rank")])
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's way to the root digest of the corpus, for a copy with faults.
+
+    The copy stands for one that lost the line breaks of about half of its texts,
+    picked by a checksum of the id.
+    """
+    docs = read_texts(spark, folder, "documents")
+    lost = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(lost, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    received = manifest.row_digest([text if f == "text" else F.col(f) for f in manifest.FIELDS])
+    return manifest.verify(docs, received).withColumnRenamed("proof", "proof_sha256")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token files of all documents, written and read back: sizes and checksums."""
+    files = work_dir(spark, "token-files")
+    token_files.write_tokens(read_texts(spark, folder, "documents"), bpe.vocabulary_path(), files)
+    return token_files.read_checksums(spark, files)
