@@ -19,7 +19,8 @@ Segments that hold no drawn document are counted but never sorted or moved.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from functools import cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -47,24 +48,64 @@ PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)
 KEY = ["falling", "id", "row"]
 
 
-def text_buckets(text: bytes | None) -> Iterator[tuple[int, np.ndarray]]:
-    """For each slice of a text: its number of words and the buckets of its features.
+@cache
+def _shifts() -> np.ndarray:
+    """What n more bytes make of a checksum, by n, for each of its four bytes.
+
+    CRC-32 is linear: the checksum of two strings put together is that of the
+    first, changed by the length of the second, xor that of the second.
+    """
+    values = [[[crc32(bytes(n), b << k) ^ crc32(bytes(n)) for b in range(256)] for k in (0, 8, 16, 24)] for n in range(33)]
+    return np.array(values, np.uint32)
+
+
+def joined_checksums(first: np.ndarray, second: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 of pairs of strings put together, from those of both.
+
+    ``lengths`` are the bytes of the second strings, 32 at most.
+    """
+    shifts, out = _shifts(), second
+    for k in range(4):
+        out = out ^ shifts[lengths, k, first >> np.uint32(8 * k) & np.uint32(255)]
+    return out
+
+
+def slices(texts: pa.Array) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """Words of many short texts, or of a part of a long one, with each text's number."""
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        plain, start = (text.as_py() or b"").translate(PLAIN), 0
+        while start < len(plain):
+            end = plain.find(b" ", start + SLICE_BYTES)
+            end = end if end >= 0 else len(plain)
+            held.append((number, plain[start:end].split()))
+            start, size = end + 1, size + end - start
+            if size >= SLICE_BYTES:
+                yield held
+                held, size = [], 0
+    yield held
+
+
+def text_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The features of texts, a slice at a time: the text of each word, then the text
+    and the bucket of each feature.
 
     Features are the words and the pairs of neighbouring words, repeats included.
     """
-    plain = (text or b"").translate(PLAIN)
-    start, before = 0, []
-    while start < len(plain):
-        end = plain.find(b" ", start + SLICE_BYTES)
-        words = plain[start : end if end >= 0 else None].split()
-        start = end + 1 if end >= 0 else len(plain)
-        if words:
-            # The checksum of a pair goes on from that of its first word and a space.
-            sums = list(map(crc32, words))
-            firsts = map(crc32, repeat(b" "), before + sums[:-1])
-            pairs = map(crc32, words if before else words[1:], firsts)
-            before = sums[-1:]
-            yield len(words), np.array([*sums, *pairs]) % BUCKETS
+    last = np.array([0], np.uint32), np.array([-1])
+    for held in slices(texts):
+        words = list(chain.from_iterable(found for _, found in held))
+        text = np.repeat([number for number, _ in held], [len(found) for _, found in held]).astype(np.int64)
+        sums = np.fromiter(map(crc32, words), np.uint32, len(words))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        before, text_before = np.append(last[0], sums), np.append(last[1], text)
+        last = before[-1:], text_before[-1:]
+        spaced = joined_checksums(before[:-1], np.uint32(crc32(b" ")), 1)
+        pairs = joined_checksums(spaced, sums, np.minimum(lengths, 32))
+        for i in np.flatnonzero(lengths > 32):
+            pairs[i] = crc32(words[i], int(spaced[i]))
+        together = text_before[:-1] == text
+        yield text, np.append(text, text[together]), np.append(sums, pairs[together]) % BUCKETS
 
 
 def bucket_counts(texts: DataFrame) -> np.ndarray:
@@ -73,9 +114,8 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                for _, buckets in text_buckets(text.as_py()):
-                    total += np.bincount(buckets, minlength=BUCKETS)
+            for _, _, buckets in text_buckets(batch.column(0)):
+                total += np.bincount(buckets, minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -98,10 +138,11 @@ def weigh(text: Column, gains: np.ndarray) -> Column:
     @F.arrow_udf("n_words long, n_features long, weight long")
     def weights(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            rows = np.zeros((3, len(batch)), np.int64)
-            for i, text in enumerate(batch):
-                for n, buckets in text_buckets(text.as_py()):
-                    rows[:, i] += n, len(buckets), gains[buckets].sum()
+            n, rows = len(batch), np.zeros((3, len(batch)), np.int64)
+            for word, feature, buckets in text_buckets(batch):
+                rows[0] += np.bincount(word, minlength=n)
+                rows[1] += np.bincount(feature, minlength=n)
+                rows[2] += np.bincount(feature, gains[buckets], n).astype(np.int64)
             rows[2] //= np.maximum(rows[1], 1)
             yield pa.StructArray.from_arrays([pa.array(r) for r in rows], ["n_words", "n_features", "weight"])
 

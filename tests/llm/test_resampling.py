@@ -4,6 +4,7 @@ import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from salesfloor.llm import resampling
@@ -41,8 +42,18 @@ def expected(texts, target, percent, min_words, seed):
     return rows
 
 
-def test_draw_equals_plain_python(spark, docs, texts, monkeypatch):
-    monkeypatch.setattr(resampling, "SLICE_BYTES", 1000)  # so that long texts are read in several slices
+def test_slices_of_long_texts_keep_all_pairs(texts, monkeypatch):
+    raw = pa.array([t and t.encode() for t in texts])
+    for size in (1, 40, 1000, 1 << 20):
+        monkeypatch.setattr(resampling, "SLICE_BYTES", size)
+        found = [[] for _ in texts]
+        for _, text, buckets in resampling.text_buckets(raw):
+            for i, b in zip(text, buckets):
+                found[i].append(b)
+        assert [sorted(f) for f in found] == [sorted(features(t)[1]) for t in texts]
+
+
+def test_draw_equals_plain_python(spark, docs, texts):
     target = [texts[20], None, "", "one", texts[30]]
     benchmark = spark.createDataFrame([(t,) for t in target], "text string")
     for percent, min_words in ((25, 20), (100, 0), (0, 20)):
