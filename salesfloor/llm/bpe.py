@@ -10,7 +10,8 @@ words are encoded by guess and check:
   are tested together, in arrays;
 * only words with a failing pair are merged step by step.
 
-Results per word are kept in a table of bounded size in each worker.
+Results per word are kept in tables of bounded size in each worker.  Decoding needs
+the strings of the tokens only.
 """
 
 from __future__ import annotations
@@ -35,8 +36,11 @@ from salesfloor.llm.common import pieces
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: How many different words a worker remembers before it starts again.
-REMEMBERED_WORDS = 600_000
+#: About how many bytes of encoded words a worker remembers before it starts again.
+REMEMBERED_BYTES = 200 << 20
+
+#: Bytes that a remembered word takes besides its text and token ids.
+WORD_BYTES = 200
 
 #: Characters other than those that every Unicode version of the last decade
 #: classes alike.  Texts with such are cut up by the tokenizer library itself.
@@ -52,11 +56,21 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+@functools.cache
+def token_strings(path: str) -> pa.Array:
+    """The string of each token id of a vocabulary file; empty for unused ids."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)])
+
+
 class Table(dict):
     """Numbers words by first use and holds a row of token ids for each."""
 
     def __init__(self) -> None:
         self.new: list[str] = []
+        self.size = 0
         self.ids = np.empty(1 << 20, np.int32)
         self.bounds = np.zeros(1 << 16, np.int64)
 
@@ -77,6 +91,7 @@ class Table(dict):
             self.ids = np.concatenate([self.ids, np.empty(len(self.ids) + len(ids), np.int32)])
         self.ids[start : start + len(ids)] = ids
         self.bounds[first + 1 : len(self) + 1] = start + np.cumsum(sizes)
+        self.size += sum(map(len, self.new)) + len(self.new) * WORD_BYTES + ids.nbytes
         self.new = []
 
     def sizes(self, numbers: np.ndarray) -> np.ndarray:
@@ -105,8 +120,7 @@ class Encoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.find_words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        names = {i: t for t, i in (vocabulary | self.special).items()}
-        self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)])
+        self.tokens = token_strings(path)
 
         # Byte-level vocabularies show printable Latin-1 bytes as themselves and the rest, in order, from U+0100 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -266,7 +280,7 @@ class Encoder:
 
     def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks, and how many each text has."""
-        if max(len(self.chunks), len(self.words)) > REMEMBERED_WORDS:
+        if self.chunks.size + self.words.size > REMEMBERED_BYTES:
             self.forget()
         found = []
         for text in texts:
@@ -314,11 +328,6 @@ class Encoder:
         sizes[list(odd)] = list(odd.values())
         return sizes
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each row of ids: its tokens, joined by spaces."""
-        tokens = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
-        return pc.binary_join(tokens, " ")
-
 
 @functools.cache
 def encoder(path: str) -> Encoder:
@@ -332,7 +341,7 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [encoder(path).encode(p) for p in pieces(batch.to_pylist())]
+            parts = [encoder(path).encode(p) for p in pieces(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
@@ -345,7 +354,8 @@ def decode(ids: Column, path: str) -> Column:
     def text(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in rows:
             plain = pa.array(batch.to_pylist(), pa.list_(pa.int32())) if batch.null_count else batch
-            yield encoder(path).decode(plain).fill_null("")
+            tokens = pa.ListArray.from_arrays(plain.offsets, token_strings(path).take(plain.values))
+            yield pc.binary_join(tokens, " ").fill_null("")
 
     return text(ids)
 
@@ -356,7 +366,7 @@ def count(text: Column, path: str) -> Column:
     @F.arrow_udf("long")
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [encoder(path).count(p) for p in pieces(batch.to_pylist())]
+            parts = [encoder(path).count(p) for p in pieces(batch)]
             yield pa.array(np.concatenate(parts) if parts else np.array([], np.int64))
 
     return tokens(text)

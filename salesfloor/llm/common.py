@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,14 +85,12 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
 
-def pieces(texts: Sequence[str | None], limit: int = PIECE_BYTES) -> Iterator[list[str]]:
-    """Runs of texts of about ``limit`` characters, nulls as empty texts."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size >= limit:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[list[str]]:
+    """Runs of texts of about ``limit`` bytes, nulls as empty texts.
+
+    Only one run at a time is turned into Python objects.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        yield [text or "" for text in texts.slice(start, end - start).to_pylist()]

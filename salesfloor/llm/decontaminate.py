@@ -115,7 +115,7 @@ def _matcher(items: dict[tuple[bytes, ...], list[str]], window: int):
         windows = cell[0]
         for batch in texts:
             out = []
-            for some in pieces(batch.to_pylist()):
+            for some in pieces(batch):
                 found = [fold_words(t) for t in some]
                 counts = np.fromiter(map(len, found), np.int64, len(found))
                 # One unknown word after each document keeps matches inside it.

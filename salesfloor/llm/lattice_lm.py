@@ -184,7 +184,7 @@ def _common_sums(text: Column, common: pa.Table) -> Column:
         columns = [common[c].to_numpy() for c in ("known", "base", "score")]
         for batch in texts:
             out = []
-            for text in (t for some in pieces(batch.to_pylist()) for t in some):
+            for text in (t for some in pieces(batch) for t in some):
                 words = text.encode().lower().split()
                 at = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
                 rest = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(at < 0)]

@@ -7,8 +7,8 @@ folded with its siblings' on the way up, gives the root.
 
 The tree is stored as rows that are linked to their parent rows.  A row holds
 ``HEIGHT`` levels of nodes below one node, so that the way up has few steps.  A
-recursive query takes all leaves up these rows at once, appends the siblings and
-folds the digest.
+recursive query takes every leaf up these rows, appends the siblings and folds the
+digest.
 """
 
 from __future__ import annotations
@@ -24,38 +24,39 @@ from pyspark.sql import types as T
 from salesfloor.session import written
 
 #: Levels of nodes between a stored row and its children, and how many children it can have.
-HEIGHT = 4
+HEIGHT = 5
 CHILDREN = 3**HEIGHT
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
-#: A level is the digests of its nodes, 32 bytes each, from the left.  ``at`` is the
-#: place of the node that the climb has reached.
-CLIMB = """
-WITH RECURSIVE climb AS (
-  SELECT doc, node, slot, received AS digest, CAST('' AS BINARY) AS siblings, CAST(NULL AS BINARY) AS subroot
-  FROM {leaves}
-  UNION ALL
-  SELECT doc, parent, parent_slot, up.digest, concat(siblings, up.siblings), coalesce(climb_subroot, node_subroot)
-  FROM (
-    SELECT c.doc, n.parent, n.parent_slot, c.siblings, c.subroot AS climb_subroot, n.subroot AS node_subroot,
-           aggregate(
-             n.levels,
-             named_struct('at', c.slot, 'digest', c.digest, 'siblings', CAST('' AS BINARY)),
-             (up, level) -> named_struct(
-               'at', up.at div 3,
-               'digest', unhex(sha2(lower(hex(concat(
-                 substring(level, (up.at - up.at % 3) * 32 + 1, up.at % 3 * 32),
-                 up.digest,
-                 substring(level, (up.at + 1) * 32 + 1, (2 - up.at % 3) * 32)))), 256)),
-               'siblings', concat(
-                 up.siblings,
-                 substring(level, (up.at - up.at % 3) * 32 + 1, up.at % 3 * 32),
-                 substring(level, (up.at + 1) * 32 + 1, (2 - up.at % 3) * 32)))
-           ) AS up
-    FROM climb c JOIN {nodes} n ON c.node = n.node
-  )
+#: One step up: from a node to the one above the stored row that it is a child of.
+#: A level is the digests of its nodes, 32 bytes each, from the left.
+STEP = """
+SELECT doc, parent AS node, parent_slot AS slot, up.digest, concat(siblings, up.siblings) AS siblings,
+       coalesce(climb_subroot, node_subroot) AS subroot
+FROM (
+  SELECT c.doc, n.parent, n.parent_slot, c.siblings, c.subroot AS climb_subroot, n.subroot AS node_subroot,
+         aggregate(
+           n.levels,
+           named_struct('at', c.slot, 'digest', c.digest, 'siblings', CAST('' AS BINARY)),
+           (up, level) -> named_struct(
+             'at', up.at div 3,
+             'digest', unhex(sha2(lower(hex(concat(
+               substring(level, (up.at - up.at % 3) * 32 + 1, up.at % 3 * 32),
+               up.digest,
+               substring(level, (up.at + 1) * 32 + 1, (2 - up.at % 3) * 32)))), 256)),
+             'siblings', concat(
+               up.siblings,
+               substring(level, (up.at - up.at % 3) * 32 + 1, up.at % 3 * 32),
+               substring(level, (up.at + 1) * 32 + 1, (2 - up.at % 3) * 32)))
+         ) AS up
+  FROM climb c JOIN {nodes} n ON c.node = n.node
 )
+"""
+
+FIRST_STEP = "WITH climb AS (SELECT * FROM {leaves})" + STEP
+
+CLIMB = "WITH RECURSIVE climb AS (SELECT * FROM {start} UNION ALL" + STEP + """)
 SELECT doc, subroot, siblings, digest FROM climb WHERE node IS NULL LIMIT ALL
 """
 
@@ -175,20 +176,25 @@ def verify(docs: DataFrame, received: Column, fields: Sequence[str] = FIELDS, gr
     root = top.where("whole").first()["digest"].hex()
     above, slot = node_name(0, F.col("place")), F.col("place") % CHILDREN
     links = subroots.select(F.col("name").alias("tree"), above.alias("above"), slot.alias("slot"))
-    columns = ["node", "parent", "parent_slot", "levels", "subroot"]
-    whole = trees.where("whole").join(links, "tree").withColumns({"parent": F.col("above"), "parent_slot": F.col("slot")})
-    nodes = (
-        trees.where("not whole").withColumn("subroot", F.lit(None).cast("binary")).select(columns)
-        .union(whole.withColumn("subroot", F.col("digest")).select(columns))
-        .union(top.withColumn("subroot", F.lit(None).cast("binary")).select(columns))
+    columns = ["node", "parent", "parent_slot", "levels", "subroot", "lowest"]
+    lowest, none = F.col("node").startswith("0/"), F.lit(None).cast("binary")
+    inner = trees.where("not whole").withColumns({"subroot": none, "lowest": lowest})
+    whole = trees.where("whole").join(links, "tree").withColumns(
+        {"parent": F.col("above"), "parent_slot": F.col("slot"), "subroot": F.col("digest"), "lowest": lowest}
     )
+    nodes = inner.select(columns).union(whole.select(columns))
+    nodes = nodes.union(top.withColumns({"subroot": none, "lowest": F.lit(False)}).select(columns))
     starts = leaves.select(
         F.struct("doc_id", F.col("digest").alias("leaf")).alias("doc"),
         node_name(0, F.col("place")).alias("node"),
         (F.col("place") % CHILDREN).alias("slot"),
-        "received",
+        F.col("received").alias("digest"),
+        F.lit(b"").alias("siblings"),
+        none.alias("subroot"),
     )
-    climbed = spark.sql(CLIMB, leaves=starts, nodes=written(nodes, "manifest-nodes"))
+    # The rows above the lowest are so few that Spark can often send them to all leaves instead of the reverse.
+    start = written(spark.sql(FIRST_STEP, leaves=starts, nodes=nodes.where("lowest")), "manifest-first-step")
+    climbed = spark.sql(CLIMB, start=start, nodes=written(nodes.where("not lowest"), "manifest-upper-nodes"))
     text = lambda digest: F.lower(F.hex(digest))
     return climbed.select(
         "doc.doc_id",

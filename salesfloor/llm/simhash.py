@@ -61,7 +61,7 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
     @F.arrow_udf("long")
     def simhash(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [fingerprints(p, shingle) for p in pieces(batch.to_pylist(), 1 << 20)]
+            parts = [fingerprints(p, shingle) for p in pieces(batch, 1 << 20)]
             yield pa.array(np.concatenate(parts).view(np.int64) if parts else np.array([], np.int64))
 
     return simhash(text)

@@ -137,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int = 2) -> No
 
         for batch in batches:
             at = 0
-            for texts in pieces(batch.column("text").to_pylist()):
+            for texts in pieces(batch.column("text")):
                 found = bpe.encoder(path).encode(texts)
                 held.append(np.insert(found.values.to_numpy().astype(np.int64), found.offsets.to_numpy()[1:], -1))
                 names.append(batch.column("doc_id").slice(at, len(texts)))

@@ -1,8 +1,11 @@
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 import tokenizers
 
 from salesfloor.llm import bpe, token_counts
+from salesfloor.llm.common import pieces
 from salesfloor.session import work_dir
 
 
@@ -26,12 +29,31 @@ def test_encoding_equals_the_library(docs, texts, library):
 
 
 def test_words_are_forgotten_in_time(texts, library, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 20_000)
     encoder = bpe.Encoder(bpe.vocabulary_path())
     for text in filter(None, texts):
         assert encoder.encode([text]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
+def test_two_million_different_words_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 20 << 20)
+    encoder = bpe.Encoder(bpe.vocabulary_path())
+    tracemalloc.start()
+    for start in range(0, 2_000_000, 20_000):
+        encoder.count([" ".join(f"w{i}" for i in range(start, start + 20_000))])
+        assert encoder.chunks.size + encoder.words.size < (20 << 20) + 20_000 * 2 * 300
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 60 << 20
+
+
+def test_texts_are_cut_into_pieces_of_limited_size(texts):
+    for limit in (1, 1000, 1 << 20):
+        found = list(pieces(pa.array(texts), limit))
+        assert [t for piece in found for t in piece] == [t or "" for t in texts]
+        assert all(len("".join(piece[:-1]).encode()) <= limit for piece in found)
+
+
 def test_neighbour_check_equals_merging(library):
     encoder = bpe.Encoder(bpe.vocabulary_path())
     tokens = encoder.tokens.to_pylist()
