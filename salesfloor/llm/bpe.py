@@ -32,16 +32,19 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesfloor.llm.common import pieces
+from salesfloor.llm.common import pieces, runs
 
 VOCABULARY = "word_bpe_49k.json"
 
 #: About how many bytes of encoded words a worker remembers before it starts again.
-REMEMBERED_BYTES = 200 << 20
+REMEMBERED_BYTES = 128 << 20
 
 #: Bytes that a remembered word takes besides its text and token ids.
 WORD_BYTES = 200
 
+#: Token ids that are decoded at once.
+PIECE_IDS = 1 << 18
+
 #: Characters other than those that every Unicode version of the last decade
 #: classes alike.  Texts with such are cut up by the tokenizer library itself.
 UNUSUAL = regex.compile(
@@ -353,9 +356,13 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def text(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in rows:
-            plain = pa.array(batch.to_pylist(), pa.list_(pa.int32())) if batch.null_count else batch
-            tokens = pa.ListArray.from_arrays(plain.offsets, token_strings(path).take(plain.values))
-            yield pc.binary_join(tokens, " ").fill_null("")
+            parts = [pa.array([], pa.string())]
+            for start, end in runs(pc.list_value_length(batch), PIECE_IDS):
+                some = batch.slice(start, end - start)
+                lengths = pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)
+                tokens = token_strings(path).take(some.flatten())
+                parts.append(pc.binary_join(pa.ListArray.from_arrays(stops(lengths).astype(np.int32), tokens), " "))
+            yield pa.concat_arrays(parts)
 
     return text(ids)
 

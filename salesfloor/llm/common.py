@@ -18,7 +18,7 @@ from salesfloor.sources.tables import table_path
 
 #: Bytes of text that a task works on at once, so that one Arrow batch of long
 #: texts does not multiply in memory.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 #: Java pattern of the white space that separates words.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -85,12 +85,17 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
 
 
+def runs(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of rows that add up to about ``limit``; nulls have no size."""
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[list[str]]:
     """Runs of texts of about ``limit`` bytes, nulls as empty texts.
 
     Only one run at a time is turned into Python objects.
     """
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-    for start, end in pairwise([*starts.tolist(), len(texts)]):
+    for start, end in runs(pc.binary_length(texts), limit):
         yield [text or "" for text in texts.slice(start, end - start).to_pylist()]

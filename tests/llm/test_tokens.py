@@ -47,6 +47,13 @@ def test_two_million_different_words_take_bounded_memory(monkeypatch):
     assert used < 60 << 20
 
 
+def test_decoding_of_nulls_and_empty_rows(spark):
+    rows = spark.createDataFrame([(None,), ([],), ([5],), (None,)], "ids array<int>").coalesce(1)
+    token = bpe.token_strings(bpe.vocabulary_path())[5].as_py()
+    decoded = rows.select(bpe.decode(rows["ids"], bpe.vocabulary_path())).collect()
+    assert [r[0] for r in decoded] == ["", "", token, ""]
+
+
 def test_texts_are_cut_into_pieces_of_limited_size(texts):
     for limit in (1, 1000, 1 << 20):
         found = list(pieces(pa.array(texts), limit))
