@@ -1,8 +1,8 @@
 """Entry points: one function per job taking ``(spark, tables_dir)``.
 
-Each reads the inputs it needs from a folder holding the five tables as
-Parquet (``employee_calls``, ``employee_info``, ``deals``, ``call_log``,
-``employee_updates``) and returns the job's result as a DataFrame.  Jobs that
+Each reads the inputs it needs from a folder holding the tables as Parquet
+(``employee_calls``, ``employee_info``, ``deals``, ``call_log``,
+``employee_updates``, ``department_targets``) and returns the job's result as a DataFrame.  Jobs that
 also write tables write them under a fresh folder in the session's checkpoint
 folder and return what they wrote, read back.
 """
@@ -15,9 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesfloor.operators import merge
+from salesfloor.operators import history, merge
 from salesfloor.operators.employees import employee_view as _employee_view
-from salesfloor.plans import approx, batch, calls, deals, employees, models, quality, reports
+from salesfloor.plans import (
+    approx,
+    batch,
+    call_planning,
+    calls,
+    companies,
+    deals,
+    employees,
+    mart,
+    models,
+    quality,
+    reports,
+    targets,
+)
 from salesfloor.schemas import EMPLOYEE_INFO
 from salesfloor.session import work_dir
 from salesfloor.sources import versioned
@@ -184,6 +197,9 @@ call_outcomes_per_department = _on_tables(calls.call_outcomes_per_department, "c
 hourly_success_rate = _on_tables(calls.hourly_success_rate, "call_log")
 caller_daily_activity = _on_tables(calls.caller_daily_activity, "call_log")
 call_delivery_lag = _on_tables(calls.call_delivery_lag, "call_log")
+sale_source_call = _on_tables(call_planning.sale_source_call, "deals", "call_log")
+peak_concurrent_calls = _on_tables(call_planning.peak_concurrent_calls, "call_log")
+call_volume_forecast = _on_tables(call_planning.call_volume_forecast, "call_log")
 
 
 def call_stats_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,6 +274,37 @@ def upsert_employee_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.upsert_table_in_place(spark, table, read_table(spark, tables_dir, "employee_updates"))
 
 
+def employee_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the personal data with the period in which it held.
+
+    Starts a history table with the personal data, adds the change feed and returns
+    the table as written.
+    """
+    info, changes = (read_table(spark, tables_dir, name) for name in ("employee_info", "employee_updates"))
+    return history.update_history(spark, work_dir(spark, "employee_info_history"), info, changes)
+
+
+# Customer companies, targets and the data mart.
+
+products_bought_together = _on_tables(companies.products_bought_together, "deals")
+company_retention_cohorts = _on_tables(companies.company_retention_cohorts, "deals")
+department_targets_attainment = _on_tables(
+    targets.department_targets_attainment, "deals", "employee_calls", "department_targets"
+)
+
+
+def company_next_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three products to offer next to each company, with their quality written beside."""
+    return companies.company_next_products(read_table(spark, tables_dir, "deals"), work_dir(spark, "offer_quality"))
+
+
+def sales_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the sales data mart and return its sales with the names of all dimensions."""
+    folder = work_dir(spark, "sales_mart")
+    mart.build_mart(*[read_table(spark, tables_dir, n) for n in ("deals", "employee_calls", "employee_info")], folder)
+    return mart.read_mart(spark, folder)
+
+
 # Approximate summaries and samples.
 
 approx_distinct_companies_per_country = _on_tables(approx.approx_distinct_companies_per_country, "deals")

@@ -1,4 +1,4 @@
-"""Declared schemas of the five inputs, so no job pays for type inference."""
+"""Declared schemas of the inputs, so no job pays for type inference."""
 
 from __future__ import annotations
 
@@ -60,12 +60,23 @@ EMPLOYEE_UPDATES = T.StructType(
     ]
 )
 
+DEPARTMENT_TARGETS = T.StructType(
+    [
+        T.StructField("target_id", T.LongType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("target_units", T.LongType()),
+        T.StructField("target_sales", T.LongType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "employee_calls": EMPLOYEE_CALLS,
     "employee_info": EMPLOYEE_INFO,
     "deals": DEALS,
     "call_log": CALL_LOG,
     "employee_updates": EMPLOYEE_UPDATES,
+    "department_targets": DEPARTMENT_TARGETS,
 }
 
 

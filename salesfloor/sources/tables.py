@@ -13,7 +13,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the five inputs from Parquet with its declared schema.
+    """Read one of the inputs from Parquet with its declared schema.
 
     The schema is given, so Spark reads no footer to infer it, and columns a
     job does not use are pruned from the scan.

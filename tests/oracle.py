@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["employee_calls", "employee_info", "deals", "call_log", "employee_updates"]
+TABLES = ["employee_calls", "employee_info", "deals", "call_log", "employee_updates", "department_targets"]
 
 
 def data_dir(name: str) -> str:
