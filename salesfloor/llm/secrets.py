@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesfloor.llm.common import let, unused_name
+from salesfloor.session import written
 from salesfloor.sources.files import exists
 
 
@@ -115,10 +116,12 @@ def scan(docs: DataFrame, ledger: str) -> DataFrame:
     found = unseen.select("blob", F.lit(RULES_VERSION).alias("rules"), find_spans(F.col("text")).alias("spans"))
     found.write.mode("append").parquet(ledger)
 
-    # Few texts have findings, so only these meet the documents again.
+    # Few texts have findings, so only these meet the documents again.  They are
+    # written first, so that Spark can split the rows of a very common text.
     name = unused_name(keyed, "_spans")
     hits = scanned().where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias(name))
-    joined = keyed.join(hits.withColumnRenamed("blob", blob), blob, "left").drop(blob)
+    hits = written(hits.withColumnRenamed("blob", blob), "secret-hits")
+    joined = keyed.join(hits, blob, "left").drop(blob)
     return joined.withColumn(name, F.coalesce(name, F.array().cast(SPANS)))
 
 
@@ -126,17 +129,19 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each finding, or run of overlapping ones, replaced."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(gap, F.lit(mark)))).otherwise(
-            state["parts"]
+    def cut(wide: Column) -> Column:
+        # In UTF-32 a place in the text is found without reading what is before it.
+        def gap(begin: Column, length: Column) -> Column:
+            return F.decode(F.substring(wide, begin * 4 + 1, length * 4), "UTF-32")
+
+        def step(state: Column, s: Column) -> Column:
+            more = F.concat(state["parts"], F.array(gap(state["at"], s["start"] - state["at"]), F.lit(mark)))
+            parts = F.when(s["start"] >= state["at"], more).otherwise(state["parts"])
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
+
+        end = F.octet_length(wide)
+        return F.aggregate(
+            spans, start, step, lambda s: F.array_join(F.concat(s["parts"], F.array(gap(s["at"], end))), "")
         )
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
 
-    rest = F.aggregate(
-        spans,
-        start,
-        step,
-        lambda s: F.array_join(F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, F.char_length(text)))), ""),
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), cut)).otherwise(text)

@@ -199,10 +199,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     nodes = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first"))
     nodes = written(nodes, "simhash-nodes")
     groups = written(link(nodes.select("node"), distance), "simhash-components")
-    lowest = (
-        nodes.join(groups, "node").groupBy(F.col("component_id").alias("root")).agg(F.min("first").alias("component_id"))
-    )
-    named = groups.withColumnRenamed("component_id", "root").join(lowest, "root").select(
-        F.col("node").alias("fingerprint"), "component_id"
-    )
+    # Lookups are written first, so that Spark can split the rows of a very large group.
+    members = nodes.join(groups, "node").groupBy(F.col("component_id").alias("root"))
+    lowest = written(members.agg(F.min("first").alias("component_id")), "simhash-lowest")
+    named = groups.withColumnRenamed("component_id", "root").join(lowest, "root")
+    named = written(named.select(F.col("node").alias("fingerprint"), "component_id"), "simhash-named")
     return prints.join(named, "fingerprint").select(*others, "fingerprint", "component_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesfloor.llm import bpe
 from salesfloor.llm.common import SPACES, unused_name
+from salesfloor.session import written
 from salesfloor.sources.files import exists
 
 
@@ -49,4 +50,6 @@ def count_tokens(docs: DataFrame, path: str, cache: str) -> DataFrame:
 
     name = unused_name(keyed, "_n_tokens")
     counts = stored().select(F.col("digest").alias(digest), F.col("n_tokens").alias(name))
+    # Written first, so that Spark can split the rows of a very common text.
+    counts = written(counts, "token-counts")
     return keyed.join(counts, digest, "left").drop(digest)
