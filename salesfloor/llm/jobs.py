@@ -20,7 +20,7 @@ from salesfloor.llm import (
     token_files,
 )
 from salesfloor.llm.common import read_texts
-from salesfloor.session import work_dir
+from salesfloor.session import work_dir, written
 
 #: Tokens that fit a training example.
 TOKEN_LIMIT = 2048
@@ -64,10 +64,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of each document's token ids and of the text they decode to."""
+    """Digests of each document's token ids and of the text they decode to.
+
+    The ids are written before they are decoded, so that a task has one Python
+    worker at a time.
+    """
     path = bpe.vocabulary_path()
     docs = read_texts(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return docs.select(
+    return written(docs, "token-ids").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.array_join("ids", " ")).alias("ids_sha256"),
