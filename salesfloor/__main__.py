@@ -19,9 +19,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("sales", help="the sales feed")
     parser.add_argument("output", help="folder that receives one sub-folder per report")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv", help="format of the three inputs")
+    parser.add_argument(
+        "--no-line-breaks", action="store_true", help="CSV fields hold no line breaks, so files are read in parallel"
+    )
     args = parser.parse_args(argv)
     spark = build_session("salesfloor-reports")
-    counts = run_all_reports(spark, args.calls, args.info, args.sales, args.output, input_format=args.format)
+    counts = run_all_reports(
+        spark, args.calls, args.info, args.sales, args.output, args.format, line_breaks=not args.no_line_breaks
+    )
     for report, rows in counts.collect():
         print(f"{report}\t{rows}")
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import employee_view
@@ -39,10 +39,14 @@ REPORT_NAMES = [
 ]
 
 
-def read_input(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
-    """Read one input with its declared schema, from CSV or Parquet."""
+def read_input(spark: SparkSession, path: str, schema, fmt: str = "csv", line_breaks: bool = True) -> DataFrame:
+    """Read one input with its declared schema, from CSV or Parquet.
+
+    CSV files without line breaks inside fields are read in parallel once
+    ``line_breaks`` is off.
+    """
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, line_breaks)
     if fmt == "parquet":
         return conform(spark.read.schema(schema).parquet(path), schema)
     raise ValueError(f"unknown input format {fmt!r}")
@@ -83,14 +87,15 @@ def publish_reports(
     The reports are independent, so up to ``parallel_jobs`` of them are staged
     at once as concurrent Spark jobs; small reports then share the cluster
     instead of queueing.  Returns the number of data rows of each published
-    file, counted by reading the staged file back.  If any report fails,
+    file, counted while it is written.  If any report fails,
     nothing is published and the staged files are removed.
     """
 
     def stage(item: tuple[str, tuple[DataFrame, Sequence[Column]]]) -> tuple[str, str, int]:
         name, (df, order) = item
-        path = stage_single_csv(df, order)
-        return name, path, read_csv(spark, path, df.schema).count()
+        written = Observation()
+        path = stage_single_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), order)
+        return name, path, written.get["rows"]
 
     staged: dict[str, str] = {}
     counts: dict[str, int] = {}
@@ -119,11 +124,15 @@ def run_all_reports(
     sales_path: str,
     output_folder: str,
     input_format: str = "csv",
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Load the three inputs, publish the eight reports, list their row counts."""
-    calls = read_input(spark, calls_path, EMPLOYEE_CALLS, input_format)
-    info = read_input(spark, info_path, EMPLOYEE_INFO, input_format)
-    sales = read_input(spark, sales_path, DEALS, input_format)
+    """Load the three inputs, publish the eight reports, list their row counts.
+
+    Turn ``line_breaks`` off for large CSV inputs whose fields hold none.
+    """
+    calls = read_input(spark, calls_path, EMPLOYEE_CALLS, input_format, line_breaks)
+    info = read_input(spark, info_path, EMPLOYEE_INFO, input_format, line_breaks)
+    sales = read_input(spark, sales_path, DEALS, input_format, line_breaks)
     view_dir = work_dir(spark, "employee_view")
     employee_view(calls, info).write.mode("errorifexists").parquet(view_dir)
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesfloor.operators.employees import employee_view
 from salesfloor.plans import batch, jobs, reports
-from salesfloor.schemas import EMPLOYEE_INFO
+from salesfloor.schemas import DEALS, EMPLOYEE_INFO
 from salesfloor.sources.csv import read_csv, write_single_csv
 from salesfloor.sources.tables import read_table, table_path
 
@@ -38,6 +38,27 @@ def test_eight_single_file_reports(spark, odd, tmp_path):
     assert counts["it_data"] == 100
 
 
+def test_csv_inputs_are_read_in_parallel_where_allowed(spark, odd, tmp_path):
+    names = ("employee_calls", "employee_info", "deals")
+    paths = [write_single_csv(read_table(spark, odd, n), str(tmp_path / n), f"{n}.csv") for n in names]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for line_breaks in (True, False):
+            sales = batch.read_input(spark, paths[2], DEALS, line_breaks=line_breaks)
+            assert (sales.rdd.getNumPartitions() > 1) is not line_breaks
+        counts = batch.run_all_reports(spark, *paths, str(tmp_path / "out"), line_breaks=False)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, _run(spark, odd, tmp_path / "parquet").collect()))
+
+
+def test_rows_of_published_files_are_counted(spark, odd, tmp_path):
+    calls = read_table(spark, odd, "employee_calls")
+    none = calls.join(calls.where("id < 0"), "id").groupBy("id").count()
+    plans = {"all": (calls, []), "none": (none, []), "fixed": (spark.createDataFrame([], calls.schema), [])}
+    assert batch.publish_reports(spark, plans, str(tmp_path)) == [("all", calls.count()), ("none", 0), ("fixed", 0)]
+
+
 def test_rerun_replaces_and_failure_keeps_old_output(spark, odd, tmp_path):
     _run(spark, odd, tmp_path)
     before = {n: (tmp_path / n / f"{n}.csv").read_bytes() for n in batch.REPORT_NAMES}
