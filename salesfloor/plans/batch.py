@@ -133,6 +133,12 @@ def run_all_reports(
     calls = read_input(spark, calls_path, EMPLOYEE_CALLS, input_format, line_breaks)
     info = read_input(spark, info_path, EMPLOYEE_INFO, input_format, line_breaks)
     sales = read_input(spark, sales_path, DEALS, input_format, line_breaks)
+    return run_reports(calls, info, sales, output_folder)
+
+
+def run_reports(calls: DataFrame, info: DataFrame, sales: DataFrame, output_folder: str) -> DataFrame:
+    """Publish the eight reports of the three tables and list their row counts."""
+    spark = calls.sparkSession
     view_dir = work_dir(spark, "employee_view")
     employee_view(calls, info).write.mode("errorifexists").parquet(view_dir)
     try:

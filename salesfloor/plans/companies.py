@@ -1,8 +1,8 @@
-"""What customer companies buy: baskets, offers and loyalty.
+"""What customer companies buy: baskets, offers, loyalty and value, and their names.
 
-Only sales of at least one unit to a named company count.  Companies and products
-are compared, and returned, without outer spaces and in lower case.  How often a
-company bought a product does not matter, so replayed sales change nothing.
+Only sales of at least one unit to a named company count, except for names.
+Companies and products are compared, and returned, without outer spaces and in
+lower case.  Replayed sales change nothing.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesfloor.functions.calendar import month_start
+from salesfloor.functions.calendar import month_start, utc_date
+from salesfloor.operators.near_text import one_edit_pairs
+from salesfloor.operators.quantiles import counted_values
 from salesfloor.operators.ranking import top_n_per_group
+from salesfloor.plans.deals import SALES_ONCE_CTE, sales_once
 from salesfloor.session import written
 
 log = logging.getLogger(__name__)
@@ -143,6 +146,58 @@ def company_retention_cohorts(deals: DataFrame) -> DataFrame:
     )
 
 
+def company_value_scores(deals: DataFrame) -> DataFrame:
+    """Companies scored from 1 to 5 by how recently, how often and how much they bought.
+
+    A score says which fifth of all companies does worse; equal companies score the
+    same.  Values are counted before they are ranked, so no task sorts all companies.
+    """
+    sales = sales_once(deals, "company", "quantity", "sold_at").where((F.col("quantity") > 0) & F.col("company").isNotNull())
+    totals = sales.groupBy(F.lower(F.trim("company")).alias("company")).agg(
+        F.max(utc_date("sold_at")).alias("latest"), F.count("*").alias("orders"), F.sum("quantity").alias("units")
+    )
+    totals = written(totals, "company-totals")
+    last = F.lit(totals.agg(F.max("latest")).first()[0]).cast("date")
+    out = totals.withColumn("recency_days", F.date_diff(last, "latest"))
+
+    # The higher a measure, the better.
+    measures = {"recency": -F.col("recency_days"), "orders": F.col("orders"), "units": F.col("units")}
+    pairs = [F.struct(F.lit(m).alias("measure"), v.cast("double").alias("value")) for m, v in measures.items()]
+    ranked = counted_values(out.select(F.inline(F.array(*pairs))), ["measure"], "value")
+    score = (1 + F.floor(5 * F.col("_below") / F.col("_n"))).cast("int")
+    scores = written(ranked.select("_g.measure", F.col("_v").alias("value"), score.alias("score")), "company-scores")
+    for measure, value in measures.items():
+        own = scores.where(F.col("measure") == measure).select(F.col("value").alias("_value"), F.col("score").alias(f"{measure}_score"))
+        out = out.join(own, value.cast("double") == F.col("_value")).drop("_value")
+    return out.select("company", "recency_days", "orders", "units", *[f"{m}_score" for m in measures])
+
+
+def company_name_matches(deals: DataFrame) -> DataFrame:
+    """Pairs of company names that differ in spacing, punctuation or one character.
+
+    Only letters and digits are compared.  ``edits`` is 0 where these agree and 1
+    where one of them is added, dropped or replaced.
+    """
+    named = deals.where(F.col("company").isNotNull()).groupBy(F.lower(F.trim("company")).alias("company"))
+    names = named.agg(F.count_distinct("id").alias("deals"))
+    names = names.withColumn("core", F.regexp_replace("company", r"[^\p{L}\p{Nd}]", "")).where("core != ''")
+    names = written(names, "company-names")
+    a, b = (names.select(*[F.col(c).alias(f"{c}_{side}") for c in names.columns]) for side in "ab")
+    same = a.join(b, (F.col("core_a") == F.col("core_b")) & (F.col("company_a") < F.col("company_b")))
+    near = one_edit_pairs(names.select("core").distinct(), "core").join(a, "core_a").join(b, "core_b")
+    columns = [f"{c}_{side}" for c in ("company", "deals") for side in "ab"]
+    pairs = same.select(*columns, F.lit(0).alias("edits")).union(near.select(*columns, F.lit(1).alias("edits")))
+    # Pairs of cores come in an order of their own.
+    first = F.col("company_a") < F.col("company_b")
+    return pairs.select(
+        F.least("company_a", "company_b").alias("company_a"),
+        F.greatest("company_a", "company_b").alias("company_b"),
+        "edits",
+        F.when(first, F.col("deals_a")).otherwise(F.col("deals_b")).alias("deals_a"),
+        F.when(first, F.col("deals_b")).otherwise(F.col("deals_a")).alias("deals_b"),
+    )
+
+
 # Reference SQL (DuckDB).
 
 COUNTED_CTE = """d AS (
@@ -171,3 +226,18 @@ SELECT c.cohort, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS month
        any_value(s.cohort_size)::BIGINT AS cohort_size, count(*) * 100 / any_value(s.cohort_size) AS retention_pct
 FROM a JOIN c USING (company) JOIN s USING (cohort) GROUP BY c.cohort, months_since
 """
+
+COMPANY_VALUE_SCORES_SQL = f"""
+WITH {SALES_ONCE_CTE},
+c AS (
+  SELECT lower(trim(company)) AS company, max(CAST(sold_at AT TIME ZONE 'UTC' AS DATE)) AS latest,
+         count(*)::BIGINT AS orders, sum(quantity)::BIGINT AS units
+  FROM s WHERE quantity > 0 AND company IS NOT NULL GROUP BY 1
+),
+r AS (SELECT *, date_diff('day', latest, (SELECT max(latest) FROM c))::INTEGER AS recency_days, count(*) OVER () AS n FROM c)
+SELECT company, recency_days, orders, units,
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n)::INTEGER AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // n)::INTEGER AS orders_score,
+       (1 + 5 * (rank() OVER (ORDER BY units) - 1) // n)::INTEGER AS units_score
+FROM r
+"""

@@ -9,6 +9,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,14 @@ from salesfloor.plans import (
     employees,
     mart,
     models,
+    nightly,
+    profile,
     quality,
     reports,
+    sharing,
     targets,
 )
-from salesfloor.schemas import EMPLOYEE_INFO
+from salesfloor.schemas import EMPLOYEE_INFO, SCHEMAS
 from salesfloor.session import work_dir
 from salesfloor.sources import versioned
 from salesfloor.sources.csv import read_csv, write_csv_folder, write_single_csv
@@ -228,15 +233,8 @@ sales_rate_regression = _on_tables(employees.sales_rate_regression, "view")
 # Validation and merging.
 
 def _validated(spark: SparkSession, validated: DataFrame, label: str) -> DataFrame:
-    """Write the validated rows in one pass, clean and quarantined rows in separate folders.
-
-    The table is partitioned by status, so ``<out>/status=clean`` is the clean
-    table and ``<out>/status=quarantined`` the quarantine table with reasons,
-    and the validation runs once.  Returns all rows as written.
-    """
-    out = work_dir(spark, label)
-    validated.write.mode("errorifexists").partitionBy("status").parquet(out)
-    return spark.read.schema(validated.schema).parquet(out).select(*validated.columns)
+    """Write validated rows to a new folder and return them as written."""
+    return quality.write_validated(validated, work_dir(spark, label))
 
 
 def ingest_employee_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,6 +286,8 @@ def employee_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 products_bought_together = _on_tables(companies.products_bought_together, "deals")
 company_retention_cohorts = _on_tables(companies.company_retention_cohorts, "deals")
+company_value_scores = _on_tables(companies.company_value_scores, "deals")
+company_name_matches = _on_tables(companies.company_name_matches, "deals")
 department_targets_attainment = _on_tables(
     targets.department_targets_attainment, "deals", "employee_calls", "department_targets"
 )
@@ -305,6 +305,31 @@ def sales_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.read_mart(spark, folder)
 
 
+def shareable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales feed for outside partners.
+
+    The key for codes of people comes from the environment variable
+    ``SALESFLOOR_PARTNER_KEY``; without one, each run draws a new key.
+    """
+    key = os.environb.get(b"SALESFLOOR_PARTNER_KEY") or secrets.token_bytes(32)
+    return sharing.shareable_sales(read_table(spark, tables_dir, "deals"), key)
+
+
+# Whole loads.
+
+def input_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, repeats, spellings and ranges of every column of the six inputs."""
+    return profile.profile_tables({name: read_table(spark, tables_dir, name) for name in SCHEMAS})
+
+
+def nightly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly job into new folders; returns the published department breakdown."""
+    calls, info, changes, sales = (
+        read_table(spark, tables_dir, name) for name in ("employee_calls", "employee_info", "employee_updates", "deals")
+    )
+    return nightly.nightly_reports(calls, info, changes, sales, work_dir(spark, "nightly"), work_dir(spark, "reports"))
+
+
 # Approximate summaries and samples.
 
 approx_distinct_companies_per_country = _on_tables(approx.approx_distinct_companies_per_country, "deals")

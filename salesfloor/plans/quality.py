@@ -147,6 +147,17 @@ def validate_call_log(log: DataFrame) -> DataFrame:
     return _finish(df, cols, {"outcome": canonical_outcome("outcome")})
 
 
+def write_validated(validated: DataFrame, out: str) -> DataFrame:
+    """Write the validated rows in one pass, clean and quarantined rows in separate folders.
+
+    The table is partitioned by status, so ``<out>/status=clean`` is the clean
+    table and ``<out>/status=quarantined`` the quarantine table with reasons,
+    and the validation runs once.  Returns all rows as written.
+    """
+    validated.write.mode("errorifexists").partitionBy("status").parquet(out)
+    return validated.sparkSession.read.schema(validated.schema).parquet(out).select(*validated.columns)
+
+
 def split_by_status(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean rows (input columns only) and the quarantined rows with reasons."""
     value_cols = [c for c in validated.columns if c not in ("status", "reason")]

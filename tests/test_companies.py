@@ -1,6 +1,7 @@
 """Offers to customer companies."""
 
 import datetime as dt
+from collections import defaultdict
 
 from salesfloor.plans import companies, jobs
 from salesfloor.session import work_dir
@@ -48,3 +49,43 @@ def test_quality_beside_the_bestsellers(spark, sf001):
     assert {r["method"]: r["hits"] for r in quality.collect()} == {"offers": 1, "bestsellers": 0}
     hits = {r["method"]: r["hits"] for r in companies.offer_quality(read_table(spark, sf001, "deals")).collect()}
     assert hits["offers"] >= 0.9 * hits["bestsellers"] > 0
+
+
+def one_edit(a, b):
+    """Whether one added, dropped or replaced character turns ``a`` into ``b``."""
+    if len(a) > len(b):
+        a, b = b, a
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a != b and a[start + (len(a) == len(b)) :] == b[start + 1 :]
+
+
+def brute_force_matches(rows):
+    ids = defaultdict(set)
+    for i, name in rows:
+        if name is not None:
+            ids[name.strip(" ").lower()].add(i)
+    cores = {n: "".join(c for c in n if c.isalpha() or c.isdecimal()) for n in ids}
+    names = sorted(n for n in ids if cores[n])
+    return {
+        (a, b, int(cores[a] != cores[b]), len(ids[a]), len(ids[b]))
+        for i, a in enumerate(names)
+        for b in names[i + 1 :]
+        if cores[a] == cores[b] or one_edit(cores[a], cores[b])
+    }
+
+
+def test_names_that_match_with_at_most_one_edit(spark, odd):
+    made_up = ["Oak-Print B.V.", "oak print bv ", "Oak Prin BV", "Oak Prinz BV", "a", "b", "ab", "aab", "aaab", "aa", "", " - ", None]
+    made_up += ["Café 1", "cafe 1", "Café ٣", "\U00010400x", "\U00010401x", "x", "Oak Print BV", "a!", "x" * 300, "x" * 299]
+    for rows in (
+        [(i % 17, n) for i, n in enumerate(made_up * 2)],
+        [tuple(r) for r in read_table(spark, odd, "deals").select("id", "company").collect()],
+    ):
+        found = companies.company_name_matches(spark.createDataFrame(rows, "id long, company string"))
+        assert found.columns == ["company_a", "company_b", "edits", "deals_a", "deals_b"]
+        got = [tuple(r) for r in found.collect()]
+        assert len(got) == len(set(got)) and set(got) == brute_force_matches(rows)
+
+
+def test_scores_of_no_companies(spark):
+    assert companies.company_value_scores(_deals(spark, [])).count() == 0
