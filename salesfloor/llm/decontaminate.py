@@ -3,7 +3,9 @@
 Each task sorts the word suffixes of a shard of training documents and finds
 every window of every benchmark item in it by binary search.  Matches of
 neighbouring windows are joined, which gives the longest verbatim matches and
-where they lie.  No document leaves its row, so nothing is shuffled.
+where they lie.  A window that an item repeats is looked up once, so a match may
+go round such a repetition more often than the item does.  No document leaves its
+row, so nothing is shuffled.
 
 The benchmark is what all documents are asked about.  It travels to the tasks
 in blocks of bounded size; a larger benchmark takes more passes.
@@ -41,20 +43,24 @@ def fold_words(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """The windows of some benchmark items as rows of word numbers."""
+    """The different windows of some benchmark items as rows of word numbers.
+
+    Beside each stand its item, its first place there, and the first place of the
+    window after it.
+    """
 
     def __init__(self, items: dict[tuple[bytes, ...], list[str]], window: int) -> None:
         self.names = list(items.values())
         self.numbers = {w: i for i, w in enumerate(dict.fromkeys(itertools.chain.from_iterable(items)), 1)}
-        sizes: dict[int, list[tuple[int, int, list[int]]]] = {}
+        sizes: dict[int, list[tuple[int, int, int, tuple[int, ...]]]] = {}
         for item, words in enumerate(items):
             row = [self.numbers[w] for w in words]
             n = min(window, len(row))
-            sizes.setdefault(n, []).extend((item, at, row[at : at + n]) for at in range(len(row) - n + 1))
-        self.by_size = {
-            n: (np.array([i for i, _, _ in rows]), np.array([a for _, a, _ in rows]), np.array([r for _, _, r in rows]))
-            for n, rows in sizes.items()
-        }
+            first: dict[tuple[int, ...], int] = {}
+            places = [first.setdefault(tuple(row[at : at + n]), at) for at in range(len(row) - n + 1)]
+            places.append(-1)
+            sizes.setdefault(n, []).extend((item, at, places[at + 1], w) for w, at in first.items())
+        self.by_size = {n: tuple(map(np.array, zip(*rows))) for n, rows in sizes.items()}
 
     def prefix(self, columns: list[np.ndarray]) -> np.ndarray:
         """Up to the first two words as one number: a suffix's bucket."""
@@ -66,7 +72,7 @@ class Windows:
         ``shard`` holds word numbers, with 0 for words that no item has and
         between documents.
         """
-        for n, (item, offset, rows) in self.by_size.items():
+        for n, (item, offset, after, rows) in self.by_size.items():
             padded = np.concatenate([shard, np.zeros(n, shard.dtype)])
             # Only buckets that some window falls in need to be sorted.
             at = np.flatnonzero(shard)
@@ -82,14 +88,14 @@ class Windows:
                 column = padded[suffixes + d]
                 low, high = (self._bound(column, rows[:, d], low, high, right) for right in (False, True))
                 open_ = high > low
-                low, high, item, offset, rows = low[open_], high[open_], item[open_], offset[open_], rows[open_]
+                low, high, item, offset, after, rows = (x[open_] for x in (low, high, item, offset, after, rows))
             counts = high - low
             place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-            start, item, offset = suffixes[place], np.repeat(item, counts), np.repeat(offset, counts)
+            start, item, offset, after = suffixes[place], *(np.repeat(x, counts) for x in (item, offset, after))
             # Windows that follow each other in the item and in the text are one match.
-            order = np.lexsort([start, start - offset, item])
-            start, item, shift = start[order], item[order], (start - offset)[order]
-            breaks = (np.diff(start) != 1) | (np.diff(shift) != 0) | (np.diff(item) != 0)
+            order = np.lexsort([start, item])
+            start, item, offset, after = (x[order] for x in (start, item, offset, after))
+            breaks = (np.diff(start) != 1) | (np.diff(item) != 0) | (after[:-1] != offset[1:])
             first = np.flatnonzero(np.concatenate([[True], breaks])) if len(start) else np.array([], np.int64)
             yield item[first], start[first], np.diff(np.append(first, len(start))) + n - 1
 
@@ -183,7 +189,9 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block:
     """
     parts = []
     out = docs
-    for some in [*_blocks(items, block)] or [{}]:
+    blocks = _blocks(items, block)
+    # One block at a time is in memory here; Spark keeps large ones on disk for the tasks.
+    for some in itertools.chain([next(blocks, {})], blocks):
         parts.append(unused_name(out, "_part"))
         out = out.withColumn(parts[-1], _matcher(some, window)(F.col("text")))
     name = unused_name(out, "_matches")

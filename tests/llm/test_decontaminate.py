@@ -1,4 +1,7 @@
 import re
+import tracemalloc
+
+import numpy as np
 
 from salesfloor.llm import decontaminate
 
@@ -57,3 +60,22 @@ def test_empty_tables(spark, docs, no_docs):
     found = decontaminate.find_matches(docs, nothing)
     assert found.where(found[found.columns[-1]]["n_hit"] > 0).count() == 0
     assert decontaminate.find_matches(no_docs, nothing).count() == 0
+
+
+def test_repeated_words_take_little_memory():
+    item = (b"word",) * 400
+    windows = decontaminate.Windows({item: ["1"], (b"a", b"b") * 20: ["2"]}, 13)
+    a, b, word = (windows.numbers[w] for w in (b"a", b"b", b"word"))
+    shard = np.array([word] * 80_000 + [0] + [b, a] * 30 + [0])
+    tracemalloc.start()
+    found = [tuple(m.tolist()) for match in windows.find(shard) for m in match]
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+    assert found == [(0, 1), (0, 80_001), (80_000, 60)]
+
+
+def test_clashing_column_names(spark):
+    words = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, words, 5, 6)], "doc_id long, text string, _part long, _matches long")
+    found = decontaminate.find_matches(docs, spark.createDataFrame([(1, words)], "item_id long, text string"))
+    assert found.columns[:4] == docs.columns and found.first()[-1]["n_hit"] == 20 and found.first()[:4] == (1, words, 5, 6)
