@@ -198,6 +198,22 @@ def _common_sums(text: Column, common: pa.Table) -> Column:
     return sums(text)
 
 
+def most_common(words: DataFrame, limit: int) -> DataFrame:
+    """The words with the highest counts ``n``, ``limit`` at most.
+
+    Words are taken by classes of like counts, as many whole classes as fit.  So
+    words are only counted by class, never sorted or gathered.
+    """
+    size = F.floor(F.log2(F.col("n") + 1) * 32)
+    taken, lowest = 0, None
+    for row in words.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        taken += row["count"]
+        if taken > limit:
+            break
+        lowest = row["size"]
+    return words.where(F.lit(False) if lowest is None else size >= lowest)
+
+
 def score_texts(docs: DataFrame, train: Column, path: str, common: int = COMMON_WORDS) -> DataFrame:
     """``docs`` without its text and with a last struct column of scores.
 
@@ -221,17 +237,18 @@ def score_texts(docs: DataFrame, train: Column, path: str, common: int = COMMON_
         ),
         "lm-lexicon",
     )
-    top = lexicon.orderBy(F.desc("n"), "word").limit(common).select("word", "known", "base", "score").toArrow()
+    top = most_common(lexicon, common).select("word", "known", "base", "score").toArrow()
 
     row, found = unused_name(docs, "_row"), unused_name(docs, "_sums")
     kept = [c for c in docs.columns if c.lower() != "text"]
     first = docs.withColumn(row, F.monotonically_increasing_id())
     first = written(first.select(*kept, row, _common_sums(F.col("text"), top).alias(found)), "lm-sums")
+    extra = unused_name(first, "_more")
     others = first.select(F.col(row).alias("row"), F.explode(f"{found}.others").alias("word"))
     rare = lexicon.select(F.xxhash64("word").alias("word"), "known", "base", "score")
     more = others.join(rare, "word").groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "score")))
-    more = more.select(F.col("row").alias(row), F.struct("known", "base", "score").alias(f"{found}2"))
-    both = lambda c: F.col(found)[c] + F.coalesce(F.col(f"{found}2")[c], F.lit(0))
+    more = more.select(F.col("row").alias(row), F.struct("known", "base", "score").alias(extra))
+    both = lambda c: F.col(found)[c] + F.coalesce(F.col(extra)[c], F.lit(0))
     n_tokens = F.col(found)["n_words"] + 1
     floor = float(np.log10(tokens + kinds + 1))
     result = F.struct(

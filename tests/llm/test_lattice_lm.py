@@ -53,3 +53,17 @@ def test_base_score_equals_a_direct_count(docs, texts, common):
 
 def test_empty_table(no_docs):
     assert lattice_lm.score_texts(no_docs, F.lit(True), lattice_lm.vocabulary_path()).count() == 0
+
+
+def test_most_common_words(spark):
+    words = spark.createDataFrame([(f"w{i}", n) for i, n in enumerate([1] * 50 + [0] * 9 + [7, 9, 9, 1000])], "word string, n long")
+    for limit, counts in ((0, []), (3, [9, 9, 1000]), (40, [7, 9, 9, 1000]), (60, [1] * 50 + [7, 9, 9, 1000]), (99, None)):
+        got = sorted(r["n"] for r in lattice_lm.most_common(words, limit).collect())
+        assert got == (counts if counts is not None else sorted(r["n"] for r in words.collect()))
+
+
+def test_clashing_column_names(spark):
+    docs = spark.createDataFrame([(1, "a b a", 5, 6, 7)], "doc_id long, text string, _sums2 long, _row long, _more long")
+    scored = lattice_lm.score_texts(docs, F.lit(True), lattice_lm.vocabulary_path(), 1)
+    assert scored.columns[:-1] == ["doc_id", "_sums2", "_row", "_more"]
+    assert scored.first()[:4] == (1, 5, 6, 7) and scored.first()[-1]["n_tokens"] == 4
