@@ -26,11 +26,20 @@ log = logging.getLogger(__name__)
 PRIOR_BUYERS = 5
 
 
-def baskets(deals: DataFrame) -> DataFrame:
-    """Each ``company`` and ``product`` it bought, once."""
+def _purchases(deals: DataFrame, *others: str) -> DataFrame:
     counted = deals.where((F.col("quantity") > 0) & F.col("company").isNotNull() & F.col("product_sold").isNotNull())
     plain = [F.lower(F.trim(c)).alias(n) for c, n in (("company", "company"), ("product_sold", "product"))]
-    return counted.select(*plain).distinct()
+    return counted.select(*plain, *others)
+
+
+def baskets(deals: DataFrame) -> DataFrame:
+    """Each ``company`` and ``product`` it bought, once."""
+    return _purchases(deals).distinct()
+
+
+def first_purchases(deals: DataFrame) -> DataFrame:
+    """``baskets`` with the time ``first_sold_at`` of the first purchase."""
+    return _purchases(deals, "sold_at").groupBy("company", "product").agg(F.min("sold_at").alias("first_sold_at"))
 
 
 def buyers_of_both(bought: DataFrame) -> DataFrame:
@@ -66,7 +75,7 @@ def products_bought_together(deals: DataFrame) -> DataFrame:
 def purchase_chances(bought: DataFrame, learn: bool = True) -> DataFrame:
     """The chance that buyers of ``product`` also buy ``offer``, for all pairs of products.
 
-    Without ``learn`` it is the share of all companies that bought the offer, whatever
+    It is null where both are the same product.  Without ``learn`` it is the share of all companies that bought the offer, whatever
     else they bought.
     The names of all products pass through the driver; a catalogue is small.
     """
@@ -74,45 +83,49 @@ def purchase_chances(bought: DataFrame, learn: bool = True) -> DataFrame:
     catalogue = F.array(*[F.struct(F.lit(p).alias("offer"), F.lit(n).alias("offer_buyers")) for p, n in buyers])
     products = bought.sparkSession.createDataFrame(buyers, "product string, buyers long")
     offers = F.inline(catalogue.cast("array<struct<offer:string,offer_buyers:long>>"))
-    grid = products.select("product", "buyers", offers).where("product != offer")
+    grid = products.select("product", "buyers", offers)
+    other = F.col("product") != F.col("offer")
     share = F.col("offer_buyers") / F.lit(float(max(1, bought.select("company").distinct().count())))
     if not learn:
-        return grid.select("product", "offer", share.alias("chance"))
+        return grid.select("product", "offer", F.when(other, share).alias("chance"))
     pairs = buyers_of_both(bought).withColumnRenamed("other_product", "offer")
     both = F.coalesce("companies", F.lit(0))
     chance = (both + PRIOR_BUYERS * share) / (F.col("buyers") + PRIOR_BUYERS)
-    return grid.join(pairs, ["product", "offer"], "left").select("product", "offer", chance.alias("chance"))
+    return grid.join(pairs, ["product", "offer"], "left").select("product", "offer", F.when(other, chance).alias("chance"))
 
 
 def next_products(bought: DataFrame, chances: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` likeliest products that each company has not bought yet.
 
     The score is the mean chance over the products it has.  Equal scores are
-    ordered by name.
+    ordered by name.  A company's products are brought together before they are
+    joined to the offers: there are many times more offers than products, and
+    these are scored and ranked where they are made.
     """
-    offers = bought.join(chances, "product").select("company", F.col("offer").alias("product"), "chance")
-    # Products that a company has lose their score in the same pass.
-    owned = bought.select("company", "product", F.lit(None).cast("double").alias("chance"))
-    scored = offers.union(owned).groupBy("company", "product").agg(
+    offers = bought.select("company", "product").repartition("company").join(chances, "product")
+    # A product that a company has comes once without a chance.
+    scored = offers.groupBy("company", F.col("offer").alias("product")).agg(
         F.avg("chance").alias("score"), F.count_if(F.col("chance").isNull()).alias("owned")
     )
     ranked = top_n_per_group(scored.where("owned = 0"), ["company"], [F.desc("score"), F.asc("product")], n, "offer_rank")
     return ranked.select("company", "offer_rank", "product", "score")
 
 
-def offer_quality(deals: DataFrame, n: int = 3, share: float = 0.8) -> DataFrame:
+def offer_quality(deals: DataFrame, n: int = 3, share: float = 0.8, bought: DataFrame | None = None) -> DataFrame:
     """How many offers companies later took up, beside offers of the bestsellers.
 
     Offers are learned from the first ``share`` of the period that the sales span;
-    a hit is a first purchase of an offered product after it.
+    a hit is a first purchase of an offered product after it.  ``bought`` are the
+    first purchases in ``deals``, where they are at hand.
     """
     first, last = deals.agg(F.unix_micros(F.min("sold_at")), F.unix_micros(F.max("sold_at"))).first()
     until = F.timestamp_micros(F.lit(int((first or 0) + share * ((last or 0) - (first or 0)))))
-    known = written(baskets(deals.where(F.col("sold_at") <= until)), "known-baskets")
-    later = written(baskets(deals.where(F.col("sold_at") > until)), "later-baskets")
+    bought = bought or written(first_purchases(deals), "first-purchases")
+    known, later = bought.where(F.col("first_sold_at") <= until), bought.where(F.col("first_sold_at") > until)
     rows = []
     for method, learn in (("offers", True), ("bestsellers", False)):
-        offers = written(next_products(known, purchase_chances(known, learn), n), method)
+        chances = written(purchase_chances(known, learn), f"{method}-chances")
+        offers = written(next_products(known, chances, n), method)
         rows.append((method, offers.count(), offers.join(later, ["company", "product"], "left_semi").count()))
     return deals.sparkSession.createDataFrame(rows, "method string, offers long, hits long")
 
@@ -123,11 +136,11 @@ def company_next_products(deals: DataFrame, quality_dir: str, n: int = 3) -> Dat
     How well such offers would have done on later sales is written to
     ``quality_dir`` and logged, beside the bestsellers.
     """
-    quality = offer_quality(deals, n)
+    bought = written(first_purchases(deals), "first-purchases")
+    quality = offer_quality(deals, n, bought=bought)
     quality.write.parquet(quality_dir)
     for method, offers, hits in quality.collect():
         log.info("%s: %d of %d were bought later", method, hits, offers)
-    bought = written(baskets(deals), "baskets")
     return next_products(bought, written(purchase_chances(bought), "purchase-chances"), n)
 
 

@@ -89,3 +89,13 @@ def test_names_that_match_with_at_most_one_edit(spark, odd):
 
 def test_scores_of_no_companies(spark):
     assert companies.company_value_scores(_deals(spark, [])).count() == 0
+
+
+def test_offers_are_scored_where_a_company_s_products_are(spark, sf001):
+    """Offers are many times the purchases, so only the purchases may be moved."""
+    bought = companies.written(companies.baskets(read_table(spark, sf001, "deals")), "baskets")
+    chances = companies.written(companies.purchase_chances(bought), "chances")
+    offers = companies.next_products(bought, chances)
+    offers.collect()
+    plan = offers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
