@@ -23,19 +23,30 @@ SEGMENT_KEYS = ["_k", "_b"]
 
 
 def segments(
-    events: DataFrame, key_col: str, time_col: str, gap_seconds: int, sums: dict[str, Column], bucket_seconds: int = 3600
+    events: DataFrame,
+    key_col: str,
+    time_col: str,
+    gap_seconds: int,
+    sums: dict[str, Column],
+    bucket_seconds: int = 3600,
+    id_col: str | None = None,
 ) -> DataFrame:
     """Segments of each (key, bucket): runs of events with no gap over the limit.
 
     Columns: ``_k`` (key), ``_b`` (bucket number), ``_first`` and ``_last``
-    (event times in microseconds), ``_events`` and the summed columns.
+    (event times in microseconds), ``_events`` and the summed columns.  With
+    ``id_col``, events of a piece with equal ids are copies and count once.
     """
     gap_us = gap_seconds * 1_000_000
     ev = events.select(
         F.col(key_col).alias("_k"),
         F.unix_micros(F.col(time_col)).alias("_t"),
         *[expr.alias(name) for name, expr in sums.items()],
+        *([F.col(id_col).alias("_id")] if id_col else []),
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+    if id_col:
+        # Copies are dropped where their piece is, so events are moved once.
+        ev = ev.repartition("_k", "_b").dropDuplicates(["_k", "_b", "_id"])
     w = Window.partitionBy("_k", "_b").orderBy("_t")
     prev = F.lag("_t").over(w)
     ev = ev.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap_us)), 1).otherwise(0))

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesfloor.plans import streams
 from salesfloor.sources import partitions
@@ -200,6 +201,24 @@ def test_incremental_sessions_with_restart(spark, tmp_path):
     assert_same_rows(_rows(result), expected)
 
 
+def test_landed_calls_take_few_files(spark, tmp_path):
+    """Calls are landed as they come, not in a file for each day from each task."""
+    calls.caller_sessions_stream(spark, f"{data_dir('odd')}/call_log.parquet", str(tmp_path / "t"), str(tmp_path / "c"))
+    assert len(list((tmp_path / "t" / "calls").rglob("*.parquet"))) < 10
+
+
+def test_copies_in_later_batches_count_once(spark, tmp_path):
+    # Made-up calls: one comes again in a later file, with a new call beside it.
+    rows = [(1, 7, 0, 10, "sale"), (2, 7, 600, 5, "no_sale"), (1, 7, 0, 10, "sale"), (3, 7, 1200, 1, "sale")]
+    os.makedirs(tmp_path / "src")
+    columns = "call_id long, caller_id long, s long, duration_s int, outcome string"
+    for i in range(2):
+        part = spark.createDataFrame(rows[2 * i : 2 * i + 2], columns).withColumn("started_at", F.timestamp_seconds("s"))
+        part.withColumn("received_at", F.col("started_at")).drop("s").coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+        result = calls.caller_sessions_stream(spark, str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert [r[3:] for r in _rows(result)] == [(3, 2, 16)]
+
+
 def test_late_call_rewrites_only_its_day(spark, tmp_path):
     import datetime as dt
 
