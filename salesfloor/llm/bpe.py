@@ -10,8 +10,9 @@ words are encoded by guess and check:
   are tested together, in arrays;
 * only words with a failing pair are merged step by step.
 
-Results per word are kept in tables of bounded size in each worker.  Decoding needs
-the strings of the tokens only.
+Each different word of some megabytes of text is looked up once.  Results per word are
+kept in tables of bounded size in each worker.  Decoding needs the strings of the tokens
+only.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import itertools
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -32,15 +33,19 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesfloor.llm.common import pieces, runs
+from salesfloor.llm import common
+from salesfloor.llm.common import runs
 
 VOCABULARY = "word_bpe_49k.json"
 
 #: About how many bytes of encoded words a worker remembers before it starts again.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 32 << 20
 
-#: Bytes that a remembered word takes besides its text and token ids.
-WORD_BYTES = 200
+#: Bytes of text that are encoded at once.  Words that they share are looked up once.
+TEXT_BYTES = 8 << 20
+
+#: The same for a column, where the results of a whole batch are in memory too.
+COLUMN_BYTES = 4 << 20
 
 #: Token ids that are decoded at once.
 PIECE_IDS = 1 << 18
@@ -53,12 +58,21 @@ UNUSUAL = regex.compile(
 
 NEVER = np.iinfo(np.int64).max
 
+#: Size of a hash table of token pairs, and an odd number that spreads these over it.
+HASH_BITS = 20
+HASH_FACTOR = 0x9E3779B97F4A7C15
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, which defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def pieces(texts: pa.Array, limit: int = TEXT_BYTES) -> Iterator[list[str]]:
+    """Runs of texts to encode together, nulls as empty texts."""
+    return common.pieces(texts, limit)
+
+
 @functools.cache
 def token_strings(path: str) -> pa.Array:
     """The string of each token id of a vocabulary file; empty for unused ids."""
@@ -68,49 +82,50 @@ def token_strings(path: str) -> pa.Array:
     return pa.array([names.get(i, "") for i in range(max(names) + 1)])
 
 
-class Table(dict):
-    """Numbers words by first use and holds a row of token ids for each."""
+def slot(keys: np.ndarray, factor: int) -> np.ndarray:
+    """The place of each key in a hash table."""
+    return (keys.view(np.uint64) * np.uint64(factor)) >> np.uint64(64 - HASH_BITS)
+
+
+class Table:
+    """Remembers words, with a row of token ids for each."""
 
     def __init__(self) -> None:
-        self.new: list[str] = []
-        self.size = 0
-        self.ids = np.empty(1 << 20, np.int32)
-        self.bounds = np.zeros(1 << 16, np.int64)
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.new.append(word)
-        return number
-
-    def numbers(self, words: Iterable[str], count: int) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, count)
-
-    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        """The rows of the new words, one after the other."""
-        first, start = len(self) - len(self.new), self.bounds[len(self) - len(self.new)]
-        if len(self) >= len(self.bounds):
-            self.bounds = np.concatenate([self.bounds, np.zeros(len(self) + 1, np.int64)])
-        if start + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty(len(self.ids) + len(ids), np.int32)])
-        self.ids[start : start + len(ids)] = ids
-        self.bounds[first + 1 : len(self) + 1] = start + np.cumsum(sizes)
-        self.size += sum(map(len, self.new)) + len(self.new) * WORD_BYTES + ids.nbytes
-        self.new = []
-
-    def sizes(self, numbers: np.ndarray) -> np.ndarray:
-        return self.bounds[numbers + 1] - self.bounds[numbers]
-
-    def rows(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of these words, one after the other, and their sizes."""
-        sizes = self.sizes(numbers)
-        shift = self.bounds[numbers] - (np.cumsum(sizes) - sizes)
-        return self.ids[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes
+        self.known = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.int32()))
+
+    @property
+    def size(self) -> int:
+        return self.known.nbytes + self.ids.nbytes
+
+    def rows(self, words: pa.StringArray, learn: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+        """The row of each word; ``learn`` makes those of words that are new, once each."""
+        coded = words.dictionary_encode()
+        at = pc.index_in(coded.dictionary, value_set=self.known)
+        missing = at.is_null()
+        if at.null_count:
+            new = coded.dictionary.filter(missing)
+            places = pa.array(np.arange(len(self.known), len(self.known) + len(new), dtype=np.int32))
+            ids = learn(new)
+            self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, ids])
+            at = pc.replace_with_mask(at, missing, places)
+        return self.ids.take(at.take(coded.indices))
 
 
 def stops(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
+def rows_of(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Rows of token ids, each from one bound to the next."""
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+
+
+def joined(words: pa.StringArray) -> str:
+    """All words in one string, with a space after each."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py() + " "
+
+
 class Encoder:
     """Encodes texts as the ``tokenizers`` library does with the same file,
     without added special tokens, truncation or padding."""
@@ -122,7 +137,8 @@ class Encoder:
         self.library = tokenizers.Tokenizer.from_file(path)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.find_words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # Finds words, and an empty string at each space.
+        self.find_words = regex.compile(f"({spec['pre_tokenizer']['pretokenizers'][0]['pattern']['Regex']})| ").findall
         self.tokens = token_strings(path)
 
         # Byte-level vocabularies show printable Latin-1 bytes as themselves and the rest, in order, from U+0100 on.
@@ -158,14 +174,20 @@ class Encoder:
         n = len(self.tokens)
         self.made = np.full(n, -1, np.int64)  # rank of the merge that makes a token; -1 for single bytes
         self.left, self.right = np.arange(n), np.arange(n)
-        pairs, self.merged = np.empty(len(merges), np.int64), np.empty(len(merges), np.int64)
+        self.pairs, self.merged = np.empty(len(merges), np.int64), np.empty(len(merges), np.int64)
         for rank, pair in enumerate(merges):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             i, j, k = vocabulary[a], vocabulary[b], vocabulary[a + b]
-            pairs[rank], self.merged[rank] = i * n + j, k
+            self.pairs[rank], self.merged[rank] = i * n + j, k
             self.made[k], self.left[k], self.right[k] = rank, i, j
-        self.pair_ranks = np.argsort(pairs)
-        self.pair_keys = pairs[self.pair_ranks]
+        # Hash tables of ranks; pairs that lose their slot to another go to the next table.
+        self.slots, left = [], np.arange(len(merges))
+        while len(left):
+            factor, table = HASH_FACTOR + 2 * len(self.slots), np.zeros(1 << HASH_BITS, np.int32)
+            at = slot(self.pairs[left], factor)
+            table[at] = left
+            self.slots.append((factor, table))
+            left = left[table[at] != left]
 
     def forget(self) -> None:
         self.words, self.chunks = Table(), Table()
@@ -173,8 +195,11 @@ class Encoder:
     def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank at which two tokens merge; NEVER if they do not."""
         keys = a * len(self.tokens) + b
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
+        found = np.full(len(keys), NEVER)
+        for factor, table in self.slots:
+            rank = table[slot(keys, factor)]
+            np.copyto(found, rank, where=self.pairs[rank] == keys)
+        return found
 
     def merge(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each word's tokens by rank, the lowest first and from the left.
@@ -244,12 +269,9 @@ class Encoder:
         covered = np.bincount(word, self.lengths[ids], len(ends))
         return ids, word, covered == np.diff(ends, prepend=-1)
 
-    def learn_words(self) -> None:
-        """Encode the words that were asked for the first time."""
-        new = self.words.new
-        if not new:
-            return
-        raw = (" ".join(new) + " ").encode()
+    def learn_words(self, new: pa.StringArray) -> pa.ListArray:
+        """The token ids of different words."""
+        raw = joined(new).encode()
         data = np.frombuffer(raw, np.uint8)
         ends = np.flatnonzero(data == 32)
         ids, word, good = self.guess(raw.decode("latin-1"), ends)
@@ -269,67 +291,57 @@ class Encoder:
             place = np.repeat(good, sizes)
             right[place], right[~place] = ids[good[word]], merged
             ids = right
-        self.words.add(ids, sizes)
-
-    def learn_chunks(self) -> None:
-        """Cut new chunks between white space into words, and encode these."""
-        new = self.chunks.new
-        found = [self.find_words(c) for c in new]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        numbers = self.words.numbers(itertools.chain.from_iterable(found), counts.sum())
-        self.learn_words()
-        ids, sizes = self.words.rows(numbers)
-        self.chunks.add(ids, np.diff(stops(sizes)[stops(counts)]))
-
-    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all chunks, and how many each text has."""
-        if self.chunks.size + self.words.size > REMEMBERED_BYTES:
-            self.forget()
-        found = []
-        for text in texts:
-            if not text.isascii():
-                text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-            found.append(text.lower().split())
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        numbers = self.chunks.numbers(itertools.chain.from_iterable(found), counts.sum())
-        self.learn_chunks()
-        return numbers, counts
+        return rows_of(ids, stops(sizes))
+
+    def learn_chunks(self, new: pa.StringArray) -> pa.ListArray:
+        """The token ids of different chunks between white space, each of some words."""
+        words = pa.array(self.find_words(joined(new)), pa.string())
+        ids = self.words.rows(words, self.learn_words)
+        ends = np.flatnonzero(pc.equal(words, "").to_numpy(zero_copy_only=False))
+        return rows_of(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.append(0, ends + 1)])
 
     def _unusual(self, text: str) -> bool:
         return bool(UNUSUAL.search(text) or self.specials and "<|" in text and self.specials.search(text))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        odd = {i: self._one(t) for i, t in enumerate(texts) if self._unusual(t)}
-        numbers, counts = self.look_up(["" if i in odd else t for i, t in enumerate(texts)])
-        ids, sizes = self.chunks.rows(numbers)
-        bounds = stops(sizes)[stops(counts)]
+        if self.chunks.size + self.words.size > REMEMBERED_BYTES:
+            self.forget()
+        odd = [i for i, t in enumerate(texts) if self._unusual(t)]
+        plain = [t if t.isascii() else unicodedata.normalize("NFC", t).replace("Σ", "σ") for t in texts]
+        plain = [t.lower() for t in plain]
+        for i in odd:
+            plain[i] = ""
+        chunks = pc.utf8_split_whitespace(pa.array(plain, pa.string()))
+        ids = self.chunks.rows(chunks.flatten(), self.learn_chunks)
+        rows = pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.flatten())
         if odd:
-            rows = [odd.get(i, ids[bounds[i] : bounds[i + 1]]) for i in range(len(texts))]
-            ids, bounds = np.concatenate(rows).astype(np.int32), stops(np.fromiter(map(len, rows), np.int64, len(rows)))
-        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-
-    def _one(self, text: str) -> np.ndarray:
-        """A text with special tokens' strings or with rare characters."""
-        out = [np.array([], np.int32)]
-        for part in self.specials.split(text) if self.specials else [text]:
-            if part in self.special:
-                out.append(np.array([self.special[part]], np.int32))
-            elif part:
-                plain = self.library.normalizer.normalize_str(part)
-                found = [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
-                numbers = self.words.numbers(found, len(found))
-                self.learn_words()
-                out.append(self.words.rows(numbers)[0])
-        return np.concatenate(out)
+            order = np.arange(len(texts))
+            order[odd] = len(texts) + np.arange(len(odd))
+            rows = pa.concat_arrays([rows, self._odd([texts[i] for i in odd])]).take(pa.array(order))
+        return rows
+
+    def _odd(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of texts with special tokens' strings or with rare characters."""
+        words, special, places, word_ends, special_ends = [], [], [], [0], [0]
+        for text in texts:
+            for part in self.specials.split(text) if self.specials else [text]:
+                if part in self.special:
+                    special.append(self.special[part])
+                    places.append(len(words))
+                elif part:
+                    plain = self.library.normalizer.normalize_str(part)
+                    words += [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
+            word_ends.append(len(words))
+            special_ends.append(len(special))
+        ids = self.words.rows(pa.array(words, pa.string()), self.learn_words)
+        starts = ids.offsets.to_numpy()
+        found = np.insert(ids.flatten().to_numpy(), starts[np.array(places, np.int64)], special)
+        return rows_of(found, starts[word_ends] + special_ends)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
-        odd = {i: len(self._one(t)) for i, t in enumerate(texts) if self._unusual(t)}
-        numbers, counts = self.look_up(["" if i in odd else t for i, t in enumerate(texts)])
-        sizes = np.diff(stops(self.chunks.sizes(numbers))[stops(counts)])
-        sizes[list(odd)] = list(odd.values())
-        return sizes
+        return self.encode(texts).value_lengths().to_numpy().astype(np.int64)
 
 
 @functools.cache
@@ -344,7 +356,7 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [encoder(path).encode(p) for p in pieces(batch)]
+            parts = [encoder(path).encode(p) for p in pieces(batch, COLUMN_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
@@ -373,7 +385,7 @@ def count(text: Column, path: str) -> Column:
     @F.arrow_udf("long")
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            parts = [encoder(path).count(p) for p in pieces(batch)]
+            parts = [encoder(path).count(p) for p in pieces(batch, COLUMN_BYTES)]
             yield pa.array(np.concatenate(parts) if parts else np.array([], np.int64))
 
     return tokens(text)

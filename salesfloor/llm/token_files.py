@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from salesfloor.llm import bpe
-from salesfloor.llm.common import pieces
+from salesfloor.llm.bpe import pieces
 
 BLOCK = 4096
 
@@ -54,13 +54,13 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.minimum(len(ids) - np.arange(blocks) * BLOCK, BLOCK)
     needs = np.frexp(grid.astype(np.float64))[1].astype(np.int8)  # bits; never too few
 
-    # For a word at each place: the selector with the most ids that all fit.
-    selectors = np.zeros((blocks, BLOCK), np.int8)
-    for selector in range(len(COUNTS) - 1, 0, -1):
-        n = COUNTS[selector]
-        wide = np.zeros((blocks, WIDTH + 1), np.int16)
-        np.cumsum(needs > BITS[selector], axis=1, out=wide[:, 1:])
-        selectors[wide[:, n : BLOCK + n] == wide[:, :BLOCK]] = selector
+    # For a word at each place: the selector with the most ids that all fit.  Where a
+    # selector fits, so do all later ones, which ask for fewer ids and have more bits.
+    most, n, fitting = needs, 1, np.zeros((blocks, BLOCK), np.int8)  # most: of n ids from each place
+    for count, bits in zip(COUNTS[:0:-1].tolist(), BITS[:0:-1].tolist()):
+        most, n = np.maximum(most[:, : n - count or None], most[:, count - n :]), count
+        fitting += most[:, :BLOCK] <= bits
+    selectors = (len(COUNTS) - fitting) % len(COUNTS)
 
     # Follow the words of all blocks at once, the nth word of each in the nth turn.
     at, going, places = np.zeros(blocks, np.int64), np.arange(blocks), [np.array([], np.int64)]
@@ -70,14 +70,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         going = going[at[going] < ends[going]]
     place = np.sort(np.concatenate(places))
     chosen = selectors[place // WIDTH, place % WIDTH]
-    words = chosen.astype(np.uint64) << np.uint64(60)
+    words, ids_at = chosen.astype(np.uint64) << np.uint64(60), grid.ravel()
     for selector in range(1, len(COUNTS)):
         here = np.flatnonzero(chosen == selector)
         for i in range(COUNTS[selector]):
-            words[here] |= grid.flat[place[here] + i] << np.uint64(i * BITS[selector])
+            words[here] |= ids_at[place[here] + i] << np.uint64(i * BITS[selector])
     escaped = np.flatnonzero(chosen == 0)
     words[escaped] = np.arange(len(escaped), dtype=np.uint64)
-    return words, np.searchsorted(place, np.arange(blocks) * WIDTH), grid.flat[place[escaped]]
+    return words, np.searchsorted(place, np.arange(blocks) * WIDTH), ids_at[place[escaped]]
 
 
 def unpack(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, n_ids: int) -> np.ndarray:

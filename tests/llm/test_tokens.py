@@ -1,3 +1,5 @@
+import cProfile
+import random
 import tracemalloc
 
 import pyarrow as pa
@@ -47,6 +49,18 @@ def test_two_million_different_words_take_bounded_memory(monkeypatch):
     assert used < 60 << 20
 
 
+def test_new_words_are_encoded_in_arrays(library):
+    """Texts in which every other word is new take few Python calls, not some for each word."""
+    rng = random.Random(11)
+    new_word = lambda: "".join(rng.choices(["th", "er", "on", "an", "re", "he", "in", "ed"], k=8))
+    texts = [" ".join(f"the {new_word()}, of {new_word()}" for _ in range(500)) for _ in range(50)]
+    encoder = bpe.Encoder(bpe.vocabulary_path())
+    profile = cProfile.Profile()
+    found = profile.runcall(encoder.encode, texts)
+    assert found.to_pylist() == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert sum(entry.callcount for entry in profile.getstats()) < 10_000
+
+
 def test_decoding_of_nulls_and_empty_rows(spark):
     rows = spark.createDataFrame([(None,), ([],), ([5],), (None,)], "ids array<int>").coalesce(1)
     token = bpe.token_strings(bpe.vocabulary_path())[5].as_py()
