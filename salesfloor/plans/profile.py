input_profile: keep only a count with each different value

Symptom: input_profile spilled to disk while it read the call log, and shuffled many times its input.
Evidence: On 1.44 GB of tables, the stage that reads the call log spilled 4,463 MB from memory (598 MB on disk); each value was held as text with its column's name and four range columns.
Fix: Group by column position and value, with whole numbers, dates and times as numbers, and take ranges and spellings from the groups; only text columns are grouped again by spelling.
Effect: at 1 GB of input CPU 1631 -> 848 s, shuffle 6.86 -> 1.58 GB, spill 2.23 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 8200 -> 3448 s, shuffle 40.10 -> 8.31 GB, spill 17.82 -> 3.27 GB, read 6.87 -> 6.87 GB, longest task 70 -> 38 s, peak JVM execution memory of a task 1174 -> 1275 MB; with hot keys, at 1 GB of input CPU 1330 -> 730 s, shuffle 6.84 -> 1.57 GB, spill 2.20 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 1040 -> 738 MB.

@@ -17,22 +17,24 @@ from salesfloor.schemas import SCHEMAS
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _cell(field: T.StructField) -> Column:
-    """A value as text, equal for equal values only, with its place on a scale."""
-    value, number, moment = F.col(f"`{field.name}`"), F.lit(None), F.lit(None)
-    if isinstance(field.dataType, T.NumericType):
-        value = F.when(value == 0, F.lit(0).cast(field.dataType)).otherwise(value)
-        number = F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+def _cell(position: int, field: T.StructField) -> Column:
+    """A value with its column's position: whole numbers, dates and times as a number, others as text.
+
+    Equal values give equal cells, and only these do.
+    """
+    value, whole, text = F.col(f"`{field.name}`"), F.lit(None), F.lit(None)
+    if isinstance(field.dataType, T.IntegralType):
+        whole = value
     elif isinstance(field.dataType, T.DateType):
-        moment = F.unix_date(value).cast("long") * MICROS_PER_DAY
+        whole = F.unix_date(value)
     elif isinstance(field.dataType, T.TimestampType):
-        moment = value = F.unix_micros(value)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        value.cast("string").alias("value"),
-        number.cast("double").alias("number"),
-        moment.cast("long").alias("moment"),
-    )
+        whole = F.unix_micros(value)
+    elif isinstance(field.dataType, T.FractionalType):
+        value = value if isinstance(field.dataType, T.DecimalType) else value.cast("double")
+        text = F.when(value == 0, F.lit("0")).otherwise(value.cast("string"))
+    else:
+        text = value
+    return F.struct(F.lit(position).alias("position"), whole.cast("long").alias("whole"), text.cast("string").alias("text"))
 
 
 def profile_table(df: DataFrame, name: str) -> DataFrame:
@@ -43,27 +45,42 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
     for text, ``lowest`` and ``highest`` for numbers other than NaN, ``earliest`` and
     ``latest`` for dates and times; elsewhere they are null.
     """
-    cells = df.select(F.inline(F.array(*[_cell(f) for f in df.schema.fields])))
+    fields = list(enumerate(df.schema.fields))
+
+    def of(kind: type[T.DataType]) -> Column:
+        return F.col("position").isin([i for i, f in fields if isinstance(f.dataType, kind)])
+
+    # A task holds every different value of its rows, so it keeps no more than a count with each.
+    cells = df.select(F.inline(F.array(*[_cell(i, f) for i, f in fields])))
+    values = cells.groupBy("position", "whole", "text").agg(F.count("*").alias("n"))
+    real = F.when(of(T.FractionalType), F.col("text")).cast("double")
+    values = values.withColumns(
+        {
+            "number": F.when(of(T.IntegralType), F.col("whole").cast("double")).otherwise(F.nanvl(real, F.lit(None).cast("double"))),
+            "moment": F.when(of(T.DateType), F.col("whole") * MICROS_PER_DAY).when(of(T.TimestampType), F.col("whole")),
+            "folded": F.when(of(T.StringType), F.lower(F.trim("text"))),
+        }
+    )
     ranges = [f(c).alias(f"{f.__name__}_{c}") for c in ("number", "moment") for f in (F.min, F.max)]
-    values = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"), *ranges)
     wider = [f(f"{f.__name__}_{c}").alias(f"{f.__name__}_{c}") for c in ("number", "moment") for f in (F.min, F.max)]
-    known = F.col("value").isNotNull()
-    folds = values.groupBy("column_name", F.lower(F.trim("value")).alias("folded")).agg(
+    known = F.col("whole").isNotNull() | F.col("text").isNotNull()
+    folds = values.groupBy("position", "folded").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(~known, F.col("n"))).alias("nulls"),
-        F.count("value").alias("distinct_values"),
+        F.count_if(known).alias("distinct_values"),
         F.max(F.when(known, F.col("n"))).alias("top_rows"),
-        *wider,
+        *ranges,
     )
-    found = folds.groupBy("column_name").agg(
+    found = folds.groupBy("position").agg(
         *[F.sum(c).alias(c) for c in ("row_count", "nulls", "distinct_values")],
         F.max("top_rows").alias("top_rows"),
         F.sum(F.when(F.col("folded") == "", F.col("row_count"))).alias("blanks"),
         F.count("folded").alias("folded_values"),
         *wider,
     )
-    columns = [(f.name, isinstance(f.dataType, T.StringType)) for f in df.schema.fields]
-    out = df.sparkSession.createDataFrame(columns, "column_name string, is_text boolean").join(found, "column_name", "left")
+    columns = [(i, f.name, isinstance(f.dataType, T.StringType)) for i, f in fields]
+    named = df.sparkSession.createDataFrame(columns, "position int, column_name string, is_text boolean")
+    out = named.join(found, "position", "left")
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "nulls", "distinct_values", "top_rows")]
     texts = [F.when(F.col("is_text"), F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("blanks", "folded_values")]
     return out.select(
