shareable_sales: make codes last and write no copy of the sales

Symptom: shareable_sales wrote all sales with their codes, read them back twice, and shuffled the codes twice.
Evidence: On 1.44 GB of tables it read 66.4 million rows and shuffled 5,861 MB; codes have 64 characters and hardly compress.
Fix: Count the people of each company and age band from the sales table, and compute the codes after the join with the common ages.
Effect: at 1 GB of input CPU 787 -> 724 s, shuffle 3.57 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 0.75 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3911 -> 3520 s, shuffle 36.76 -> 24.31 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 4.45 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 794 -> 686 s, shuffle 3.57 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 0.74 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -40,21 +40,18 @@ def shareable_sales(deals: DataFrame, key: bytes, min_people: int = 5) -> DataFr
     """
     if not key:
         raise ValueError("the key for codes is empty")
-    sales = sales_once(deals, "id", "recipient", "age", "company", "country", "product_sold", "quantity", "sold_at")
-    rows = sales.select(
-        "id",
-        coded(F.lower(F.trim("recipient")), key).alias("person"),
-        (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"),
-        F.lower(F.trim("company")).alias("company"),
-        "country",
-        "product_sold",
-        "quantity",
-        utc_date("sold_at").alias("sold_on"),
-    )
-    rows = written(rows, "coded-sales")
-    people = rows.where("person IS NOT NULL AND age_band IS NOT NULL").select("company", "age_band", "person").distinct()
+    person = F.lower(F.trim("recipient")).alias("person")
+    age_band = (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")
+    company = F.lower(F.trim("company")).alias("company")
+
+    # Copies of a sale name the same person, so people are counted without taking each sale once.
+    people = deals.select(company, age_band, person).where("person IS NOT NULL AND age_band IS NOT NULL").distinct()
     groups = people.groupBy(F.col("company").alias("_company"), F.col("age_band").alias("_band")).agg(F.count("*").alias("_people"))
     # Written, so that Spark can split the sales of a very large customer in the join.
     common = written(groups.where(F.col("_people") >= min_people).drop("_people"), "common-ages")
+
+    sales = sales_once(deals, "id", "recipient", "age", "company", "country", "product_sold", "quantity", "sold_at")
+    rows = sales.select("id", person, age_band, company, "country", "product_sold", "quantity", utc_date("sold_at").alias("sold_on"))
     out = rows.join(common, F.col("company").eqNullSafe(F.col("_company")) & (F.col("age_band") == F.col("_band")), "left")
-    return out.withColumn("age_band", F.col("_band")).select(*rows.columns)
+    # Codes are longer than names and hardly compress, so they are made after rows are moved.
+    return out.withColumns({"person": coded(F.col("person"), key), "age_band": F.col("_band")}).select(*rows.columns)

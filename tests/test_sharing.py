@@ -1,5 +1,6 @@
 """The copy of the sales feed for partners hides people and rare ages."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -39,3 +40,23 @@ def test_codes_depend_on_a_key_that_no_plan_shows(spark, odd):
     assert "made-up-key" not in coded._jdf.queryExecution().toString()
     with pytest.raises(ValueError):
         sharing.shareable_sales(deals, b"")
+
+
+def test_repeated_sales_and_gaps_do_not_change_who_is_counted(spark):
+    # Names made up for this test.
+    people = [(i, f" Person {i}", 31, None if i < 4 else "Acme") for i in range(8)]
+    rows = [*people, *people, (8, "person 7 ", 39, "ACME "), (9, None, 35, "acme"), (10, "Person 10", None, "acme"), (11, "Person 0", 44, None)]
+    deals = spark.createDataFrame(
+        [(*r, "NL", None, 1, None) for r in rows],
+        "id long, recipient string, age int, company string, country string, product_sold string, quantity int, sold_at timestamp",
+    )
+    ages = lambda least: {r["id"]: r["age_band"] for r in sharing.shareable_sales(deals, b"made up for this test", least).collect()}
+    assert ages(4) == dict.fromkeys(range(10), 30) | {10: None, 11: None}
+    assert ages(5) == dict.fromkeys(range(12))
+    assert sharing.shareable_sales(deals, b"made up for this test").count() == 12
+
+
+def test_only_groups_of_ages_are_written_and_read_again(spark, odd):
+    shared = sharing.shareable_sales(read_table(spark, odd, "deals"), b"made up for this test")
+    columns = re.findall(r"ReadSchema: struct<(\w+:\w+,\w+)", shared._jdf.queryExecution().executedPlan().toString())
+    assert sorted(columns) == ["_company:string,_band", "id:bigint,company"]
